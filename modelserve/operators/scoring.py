@@ -191,7 +191,7 @@ def _arrow_score_column(served: DataFrame) -> Column | None:
         return out
 
     @F.pandas_udf("double")
-    def score_rows(key: pd.Series, r: pd.Series, g: pd.Series, b: pd.Series) -> pd.Series:
+    def score_rows(key: pd.Series, ok: pd.Series, r: pd.Series, g: pd.Series, b: pd.Series) -> pd.Series:
         models = shared.value
         cols = {
             "r": r.to_numpy(dtype=np.float64, na_value=np.nan),
@@ -199,21 +199,20 @@ def _arrow_score_column(served: DataFrame) -> Column | None:
             "b": b.to_numpy(dtype=np.float64, na_value=np.nan),
         }
         out = np.full(len(key), np.nan)
-        scored = np.zeros(len(key), dtype=bool)
-        present = key.notna().to_numpy()
-        if present.any():
-            where = np.flatnonzero(present)
-            keys = key.to_numpy()[where].astype(np.int64)
+        wanted = ok.to_numpy(dtype=bool, na_value=False)
+        if wanted.any():
+            where = np.flatnonzero(wanted)
+            keys = key.to_numpy(dtype=np.int64)[where]
             for k in np.unique(keys):
                 pos = where[keys == k]
                 m = models[int(k)]
                 x = np.column_stack([cols[c][pos] for c in m["columns"]])
                 out[pos] = kernel_scores(m, x)
-                scored[pos] = True
-        return pd.Series(out).where(scored, None)
+        return pd.Series(out).where(wanted, None)
 
-    key = F.when(F.col("status") == "ok", F.xxhash64(F.col("app"), F.col("version")))
-    return score_rows(key, F.col("r"), F.col("g"), F.col("b"))
+    key = F.xxhash64(F.col("app"), F.col("version"))
+    ok_rows = F.coalesce(F.col("status") == "ok", F.lit(False))
+    return score_rows(key, ok_rows, F.col("r"), F.col("g"), F.col("b"))
 
 
 def score_attached(attached: DataFrame, served: DataFrame, method: str = "arrow") -> DataFrame:

@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelserve.config import run_folder
 from modelserve.functions.paths import version_from_model_id as _version_from_model_id
-from modelserve.operators import accuracy, registry, reports, scoring
+from modelserve.operators import accuracy, ordering, records, registry, registry_store, reports, scoring
+from modelserve.plans import serve
 from modelserve.plans.serving import Serving
+from modelserve.sources import csv_lines
+from modelserve.sources.pmml import MODEL_COLUMNS
 from modelserve.sources.pmml import fold_linear_models as _fold_linear_models
 from modelserve.sources.tables import Tables
 
@@ -255,3 +259,96 @@ def unserved_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered more than once."""
     return reports.redelivered_events(Tables(spark, data_dir).pixel_events)
+
+
+# --------------------------------------------------------- whole job, text
+
+
+def serve_and_monitor(spark: SparkSession, data_dir: str, app_id: str = "serving") -> DataFrame:
+    """Run the whole serving job into a fresh output folder; returns the
+    accuracy output as typed rows."""
+    out = run_folder(spark, "serve_and_monitor")
+    result = serve.run_serving_job(spark, data_dir, f"{out}/outputs", app_id=f"{app_id}-{out.rsplit('/', 1)[-1]}")
+    return result.running
+
+
+def write_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the serving job and read its three text outputs back."""
+    out = run_folder(spark, "write_text")
+    serve.run_serving_job(spark, data_dir, f"{out}/outputs", app_id=f"text-{out.rsplit('/', 1)[-1]}")
+    return serve.read_outputs(spark, f"{out}/outputs")
+
+
+def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged, predicted and accuracy records in their line formats."""
+    s = Serving(spark, data_dir)
+    return records.render_records(s.attached, s.scored, s.running())
+
+
+def route_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified events of versions 1-3 with their route, written one folder per route."""
+    routed = records.route_by_version(Serving(spark, data_dir).classified)
+    out = f"{run_folder(spark, 'route_by_version')}/routes"
+    records.write_routes(routed, out)
+    stored = spark.read.parquet(out)
+    return stored.select("route", "app", "model_id", "event_id", "r", "g", "prediction")
+
+
+def keyed_time_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed time-series values with their comma-separated line."""
+    return records.keyed_time_events(Tables(spark, data_dir).timed_values)
+
+
+def shuffle_events(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The events in a seeded random order, with their position."""
+    return ordering.shuffle_events(Tables(spark, data_dir).pixel_events, seed)
+
+
+def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table, written to the job folder and read back."""
+    out = f"{run_folder(spark, 'load_models')}/models"
+    Serving(spark, data_dir).models.select(*MODEL_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------ uploads, registry store
+
+
+def scan_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV lines as lists of text fields, headers skipped."""
+    return csv_lines.scan_event_csv(Tables(spark, data_dir).event_csv_lines)
+
+
+def keep_well_formed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded CSV rows with exactly three fields."""
+    return csv_lines.keep_well_formed(scan_event_csv(spark, data_dir))
+
+
+def to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed uploaded rows as typed events (lenient: bad values dropped)."""
+    return csv_lines.to_events(Tables(spark, data_dir).event_csv_lines, lenient=True)
+
+
+def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest uploaded lines into an event table and a quarantine; returns the event table."""
+    out = run_folder(spark, "ingest_event_csv")
+    events, _ = csv_lines.write_ingest(
+        Tables(spark, data_dir).event_csv_lines, f"{out}/events", f"{out}/quarantine"
+    )
+    return events.select("file_path", "line_no", "app", "g", "r", "label")
+
+
+def bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded lines that cannot become events, with the reason."""
+    _, rejected = csv_lines.ingest_event_csv(Tables(spark, data_dir).event_csv_lines)
+    return rejected
+
+
+def upsert_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all announcement lines into a stored registry (merged twice, to
+    show a repeated batch changes nothing); returns the stored registry."""
+    root = f"{run_folder(spark, 'upsert_model_registry')}/registry"
+    lines = Tables(spark, data_dir).model_announcements
+    registry_store.merge_announcements(spark, root, lines, "all-lines")
+    stored, _ = registry_store.merge_announcements(spark, root, lines, "all-lines")
+    return stored
