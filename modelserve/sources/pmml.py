@@ -93,7 +93,7 @@ def _parse_instance(inst: Column, width: Column) -> Column:
 
     def value_at(j: Column) -> Column:
         pos = F.array_position(idx, j).cast("int")
-        return F.when(pos > 0, F.element_at(ent, pos)).otherwise(F.lit(0.0))
+        return F.coalesce(F.when(pos > 0, F.try_element_at(ent, pos)), F.lit(0.0))
 
     dense = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), value_at)
     dense = F.when(width > 0, dense).otherwise(F.array().cast("array<double>"))
