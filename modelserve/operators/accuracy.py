@@ -33,6 +33,21 @@ def counted_rows(classified: DataFrame) -> DataFrame:
     return rows.withColumn("hit", is_hit(F.col("label"), F.col("prediction")).cast("long"))
 
 
+def choose_bucket_seconds(counted: DataFrame, rows_per_bucket: int = 1_000_000) -> int:
+    """A bucket width that keeps a (model, bucket) group near ``rows_per_bucket``
+    rows even if one model held all rows, assuming traffic spread over time."""
+    stats = counted.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_seconds("received_at")).alias("lo"),
+        F.max(F.unix_seconds("received_at")).alias("hi"),
+    ).first()
+    if not stats["n"]:
+        return DEFAULT_BUCKET_SECONDS
+    span = max(1, stats["hi"] - stats["lo"] + 1)
+    width = span * rows_per_bucket // stats["n"]
+    return int(min(max(width, 60), span))
+
+
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
@@ -47,11 +62,28 @@ def running_accuracy(
 
     ``offsets`` (model_id, successes, events) optionally gives counts carried
     in from earlier input, as a stream does between batches.
+
+    The rows are shuffled once, by (model_id, time bucket).  Running counts
+    inside each bucket and the bucket's totals come from windows over that
+    one partitioning; the totals, one row per model and bucket, are summed
+    over earlier buckets and joined back.  Both uses of the shuffled rows
+    read the same shuffle output.
     """
     extra = [c for c in (extra_columns or []) if c not in RUNNING_COLUMNS]
     rows = counted.withColumn("_bucket", time_bucket(F.col("received_at"), bucket_seconds))
-    per_bucket = rows.groupBy("model_id", "_bucket").agg(
-        F.count(F.lit(1)).alias("_b_events"), F.sum("hit").alias("_b_hits")
+    bucket = Window.partitionBy("model_id", "_bucket")
+    within = bucket.orderBy("received_at", "event_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = rows.select(
+        "model_id", "_bucket", "event_id", "received_at", "label", "prediction", *extra,
+        F.sum("hit").over(within).alias("_l_hits"),
+        F.count(F.lit(1)).over(within).alias("_l_events"),
+        F.sum("hit").over(bucket).alias("_b_hits"),
+        F.count(F.lit(1)).over(bucket).alias("_b_events"),
+    )
+    per_bucket = local.groupBy("model_id", "_bucket").agg(
+        F.max("_b_events").alias("_b_events"), F.max("_b_hits").alias("_b_hits")
     )
     earlier = Window.partitionBy("model_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
@@ -74,16 +106,9 @@ def running_accuracy(
             .withColumn("_off_hits", F.col("_off_hits") + F.coalesce("_c_hits", F.lit(0)))
             .drop("_c_events", "_c_hits")
         )
-    within = (
-        Window.partitionBy("model_id", "_bucket")
-        .orderBy("received_at", "event_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = rows.select(
-        "model_id", "_bucket", "event_id", "received_at", "label", "prediction", *extra,
-        F.sum("hit").over(within).alias("_l_hits"),
-        F.count(F.lit(1)).over(within).alias("_l_events"),
-    )
+    # The offsets are derived mid-plan; their size is measured at run time by
+    # adaptive execution, which broadcasts them when small.  Otherwise only
+    # they are shuffled, since ``local`` is already partitioned by the keys.
     joined = local.join(bucket_offsets, ["model_id", "_bucket"], "inner")
     successes = (F.col("_l_hits") + F.col("_off_hits")).cast("long")
     events = (F.col("_l_events") + F.col("_off_events")).cast("long")

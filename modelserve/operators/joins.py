@@ -31,3 +31,13 @@ def join_small(
     if fits_broadcast(small):
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer
+    partitions, e.g. a table stored as one large row group.  Tables stored as
+    many files are left as they are, without a shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from modelserve.config import arrow_model_max_values
 from modelserve.functions.kernels import folded_linear_score, kernel_score
-from modelserve.operators.joins import fits_broadcast, join_small
+from modelserve.operators.joins import join_small, spread
 from modelserve.sources.pmml import folded_weights
 
 # Model input field names and the event columns they bind to (case ignored).
@@ -81,7 +81,7 @@ def _attach(events: DataFrame, served: DataFrame, condition_on_time: bool) -> Da
     cond = F.col("app") == F.col("_v_app")
     if condition_on_time:
         cond = cond & (F.col("active_from") <= F.col("received_at"))
-    joined = join_small(events.select(*EVENT_COLUMNS), versions, cond, "inner")
+    joined = join_small(spread(events.select(*EVENT_COLUMNS)), versions, cond, "inner")
     has_null_input = F.exists("input_fields", lambda f: feature_value(f).isNull())
     status = (
         F.when(F.col("model_status") != "ok", F.col("model_status"))

@@ -11,12 +11,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelserve.config import checkpoint_root
+from modelserve.config import checkpoint_root, run_folder
 from modelserve.operators import accuracy, registry, scoring
 from modelserve.sources.pmml import load_models
 from modelserve.sources.tables import Tables
 
 
+COUNTED_COLUMNS = [
+    "app", "version", "model_id", "event_id", "occurred_at", "received_at", "label", "prediction", "hit",
+]
+
+
 class Serving:
     """Lazily built stages of the serving job for one data folder."""
 
@@ -64,5 +69,19 @@ class Serving:
     def timeline(self) -> DataFrame:
         return registry.latest_version_timeline(self.registry)
 
+    @cached_property
+    def counted_table(self) -> DataFrame:
+        """The counted rows, written once to the checkpoint folder.
+
+        Running accuracy reads its input twice (rows and per-bucket totals);
+        reading a stored table keeps scoring from running twice and cuts the
+        lineage, so a lost executor never re-scores.
+        """
+        path = f"{run_folder(self.spark, 'counted')}/rows"
+        self.counted.select(*COUNTED_COLUMNS).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def running(self, extra_columns: list[str] | None = None) -> DataFrame:
-        return accuracy.running_accuracy(self.counted, extra_columns=extra_columns)
+        table = self.counted_table
+        width = accuracy.choose_bucket_seconds(table)
+        return accuracy.running_accuracy(table, width, extra_columns=extra_columns)

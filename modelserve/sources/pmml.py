@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelserve.operators.joins import spread
+
 # The part of a PMML 4.2 document that describes a support vector regression.
 PMML_SVM_SCHEMA = """
 SupportVectorMachineModel STRUCT<
@@ -108,7 +110,7 @@ def load_models(documents: DataFrame) -> DataFrame:
         PMML_SVM_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    parsed = _materialize(documents.select("path", doc.alias("doc")))
+    parsed = _materialize(spread(documents).select("path", doc.alias("doc")))
     svm = F.col("doc.SupportVectorMachineModel")
     fields = F.transform(_field(svm, "VectorDictionary.VectorFields.FieldRef"), lambda f: f["_field"])
     width = F.coalesce(F.size(fields), F.lit(0))
