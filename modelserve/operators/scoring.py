@@ -258,3 +258,21 @@ def classify(scored: DataFrame) -> DataFrame:
 def is_hit(label: Column, prediction: Column) -> Column:
     """Whether a label equals the prediction; labels other than +1/-1 never do."""
     return F.coalesce(label.cast("double") == prediction, F.lit(False))
+
+
+def evaluate_with(attached: DataFrame, fn, name: str = "result") -> DataFrame:
+    """Apply a caller's evaluation to each attached row.
+
+    ``fn(event, model)`` receives two struct columns - the event (event_id,
+    app, occurred_at, received_at, r, g, b, label, version, model_id) and its
+    model (status, input_fields, kernel, gamma, coef0, degree,
+    support_vectors, coefficients, intercept, output_scale, output_offset) -
+    and returns a column, so the caller chooses the features and the output
+    shape.  It may wrap a pandas UDF.  The result is added as ``name``.
+    """
+    event = F.struct(*[F.col(c) for c in TAGGED_COLUMNS])
+    model = F.struct(
+        F.col("status"),
+        *[F.col(c) for c in _MODEL_PARAMS if c != "weights"],
+    )
+    return attached.withColumn(name, fn(event, model))
