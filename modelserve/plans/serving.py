@@ -13,8 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelserve.config import checkpoint_root, run_folder
 from modelserve.operators import accuracy, registry, scoring
-from modelserve.sources.pmml import load_models
-from modelserve.sources.tables import Tables
+from modelserve.sources.pmml import stored_models
+from modelserve.sources.tables import Tables, table_path
+
+
+_SERVED: dict[tuple, DataFrame] = {}
+
+
+def _stored_state(spark: SparkSession, path: str) -> tuple:
+    """(total size, latest modification time) of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    files = fs.listFiles(hpath, True)
+    latest = 0
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return summary.getLength(), summary.getFileCount(), latest
 
 
 COUNTED_COLUMNS = [
@@ -36,14 +52,26 @@ class Serving:
 
     @cached_property
     def models(self) -> DataFrame:
-        return load_models(self.tables.model_documents)
+        return stored_models(self.tables.model_documents)
 
     @cached_property
     def served(self) -> DataFrame:
         """Registry joined to the model table, written once to the
-        checkpoint folder so that the documents are parsed only once."""
+        checkpoint folder so that the documents are parsed only once.
+
+        Within a session the stored table is reused until the stored
+        announcements or documents change (by file size and time).
+        """
         checkpoint_root(self.spark)
-        return scoring.served_versions(self.registry, self.models).checkpoint(eager=True)
+        key = (
+            self.spark.sparkContext.applicationId,
+            self.tables.data_dir,
+            _stored_state(self.spark, table_path(self.tables.data_dir, "model_announcements")),
+            _stored_state(self.spark, table_path(self.tables.data_dir, "model_documents")),
+        )
+        if key not in _SERVED:
+            _SERVED[key] = scoring.served_versions(self.registry, self.models).checkpoint(eager=True)
+        return _SERVED[key]
 
     @cached_property
     def events(self) -> DataFrame:

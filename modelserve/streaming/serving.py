@@ -29,7 +29,7 @@ from modelserve.config import checkpoint_root
 from modelserve.functions.text import accuracy_text, pixel_text, prediction_text
 from modelserve.operators import accuracy, registry, scoring
 from modelserve.operators.accuracy import event_day
-from modelserve.sources.pmml import load_models
+from modelserve.sources.pmml import stored_models
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -176,7 +176,7 @@ class ServingStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         reg = self.current_registry()
-        served = scoring.served_versions(reg, load_models(self.documents)).checkpoint(eager=True)
+        served = scoring.served_versions(reg, stored_models(self.documents)).checkpoint(eager=True)
         attached = scoring.attach_models(batch, served)
         scored = scoring.score_attached(attached, served, self.method)
         self._write(scored.select(*scoring.ATTACHED_COLUMNS, "score"), "scored", batch_id)
