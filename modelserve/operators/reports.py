@@ -113,7 +113,9 @@ def champion_challenger(classified: DataFrame) -> DataFrame:
     cond = (F.col("app") == F.col("_c_app")) & (
         (F.col("version") == F.col("champion_version")) | (F.col("version") == F.col("challenger_version"))
     )
-    both = join_small(rows, pick, cond, "inner")
+    # ``pick`` has at most one row per app but is derived from the scored
+    # rows; adaptive execution measures it at run time and broadcasts it.
+    both = rows.join(pick, cond, "inner")
     per_event = both.groupBy("app", "champion_version", "challenger_version", "event_id").agg(
         F.max(F.when(F.col("version") == F.col("champion_version"), F.col("hit").cast("int"))).alias("champ"),
         F.max(F.when(F.col("version") == F.col("challenger_version"), F.col("hit").cast("int"))).alias("chall"),
@@ -262,3 +264,34 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFra
     )
     names = ["q01", "q25", "q50", "q75", "q99"]
     return q.select("model_id", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def score_drift_by_day(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate score quantiles per model version and UTC day of event
+    time, to watch the score distribution move before labels arrive."""
+    rows = scored.where((F.col("status") == "ok") & ~F.isnan("score"))
+    q = rows.groupBy("model_id", event_day(F.col("occurred_at")).alias("event_day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("score", QUANTILES, accuracy).alias("q"),
+    )
+    names = ["q01", "q25", "q50", "q75", "q99"]
+    return q.select("model_id", "event_day", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def label_balance_by_day(events: DataFrame) -> DataFrame:
+    """Per app and UTC day of event time, how the labels split: positives,
+    negatives, other values and unlabelled rows, and the share of positives
+    among +1/-1 labels.  A shift here changes every model's accuracy."""
+    label = F.col("label")
+    per_day = events.groupBy("app", event_day(F.col("occurred_at")).alias("event_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        _count_if(label == 1).alias("positives"),
+        _count_if(label == -1).alias("negatives"),
+        _count_if(label.isNotNull() & ~label.isin(1, -1)).alias("other_labels"),
+        _count_if(label.isNull()).alias("unlabelled"),
+    )
+    known = F.col("positives") + F.col("negatives")
+    return per_day.select(
+        "app", "event_day", "rows", "positives", "negatives", "other_labels", "unlabelled",
+        F.when(known > 0, F.col("positives") / known).alias("positive_share"),
+    )

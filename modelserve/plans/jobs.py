@@ -231,6 +231,16 @@ def daily_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_positive_rate(Serving(spark, data_dir).classified)
 
 
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily score quantiles per model version."""
+    return reports.score_drift_by_day(Serving(spark, data_dir).scored)
+
+
+def label_balance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the labels split per app and day."""
+    return reports.label_balance_by_day(Tables(spark, data_dir).pixel_events)
+
+
 def version_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary line per registered version."""
     s = Serving(spark, data_dir)

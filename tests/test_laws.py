@@ -67,3 +67,11 @@ def test_shuffle_positions_are_a_stable_permutation(spark, data_dir):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*cols, "shuffle_pos").collect()))
     c = shuffle_events(events, seed=8, partitions=3)
     assert sorted(map(tuple, a.collect())) != sorted(map(tuple, c.select(*cols, "shuffle_pos").collect()))
+
+
+def test_score_drift_counts_scored_rows(spark, folder):
+    drift = jobs.score_drift_by_day(spark, folder).groupBy("model_id").agg(F.sum("n").alias("n"))
+    totals = jobs.approx_score_quantiles(spark, folder).select("model_id", "n")
+    assert sorted(map(tuple, drift.collect())) == sorted(map(tuple, totals.collect()))
+    q = jobs.score_drift_by_day(spark, folder).toPandas()
+    assert (q["q01"] <= q["q25"]).all() and (q["q25"] <= q["q50"]).all() and (q["q75"] <= q["q99"]).all()
