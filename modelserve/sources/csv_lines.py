@@ -30,6 +30,22 @@ def split_fields(line: Column) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
+def read_uploaded_files(spark, folder: str) -> DataFrame:
+    """Uploaded CSV files under ``folder`` as the line table
+    (file_path, line_no, line).
+
+    Each file is read whole by one task and split at line feeds; the text
+    after a file's final line feed, if empty, is not a line.  File paths are
+    kept as the reader reports them.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    parts = files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("pos", "line"),
+    )
+    return parts.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
 def scan_event_csv(lines: DataFrame) -> DataFrame:
     """Each non-header line as a list of text fields (repeats kept)."""
     body = lines.where(F.col("line_no") > 1)

@@ -73,3 +73,22 @@ def test_merge_is_idempotent(spark, lines, tmp_path):
     again, rejected = csv_lines.write_ingest(lines, events_path, quarantine_path)
     assert again.count() == n
     assert rejected.count() == rejected.dropDuplicates(["file_path", "line_no"]).count()
+
+
+def test_read_uploaded_files(spark, tmp_path):
+    folder = tmp_path / "uploads" / "app-9"
+    folder.mkdir(parents=True)
+    # Made-up uploads for the test.
+    (folder / "a.csv").write_text('"G","R","Y"\n1,2,1\n3,4,-1,\n')
+    (folder / "b.csv").write_text("R,G,Y\r\n5,6,1\r\n\r\n7,8,-1")
+    lines = csv_lines.read_uploaded_files(spark, str(tmp_path / "uploads"))
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("a.csv", 1, '"G","R","Y"'), ("a.csv", 2, "1,2,1"), ("a.csv", 3, "3,4,-1,"),
+        ("b.csv", 1, "R,G,Y\r"), ("b.csv", 2, "5,6,1\r"), ("b.csv", 3, "\r"), ("b.csv", 4, "7,8,-1"),
+    ]
+    accepted, rejected = csv_lines.ingest_event_csv(lines)
+    assert sorted((r.line_no, r.g, r.r, r.label) for r in accepted.collect()) == [
+        (2, 1, 2, 1), (2, 6, 5, 1), (3, 3, 4, -1), (4, 8, 7, -1)
+    ]
+    assert [r.reason for r in rejected.collect()] == ["field_count"]
