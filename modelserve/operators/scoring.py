@@ -47,7 +47,7 @@ _MODEL_PARAMS = [
 
 def feature_value(field: Column) -> Column:
     """The event column bound to a model field name, as a double."""
-    name = F.upper(F.trim(field))
+    name = F.upper(field)
     expr = None
     for model_field, column in FIELD_TO_COLUMN.items():
         value = F.col(column).cast("double")
@@ -141,7 +141,7 @@ def _expression_score() -> Column:
 
 def _model_arrays(row) -> dict:
     """One model's parameters as plain NumPy arrays (picklable without this package)."""
-    columns = [FIELD_TO_COLUMN[f.strip().upper()] for f in row["input_fields"]]
+    columns = [FIELD_TO_COLUMN[f.upper()] for f in row["input_fields"]]
     width = len(columns)
     return {
         "columns": columns,

@@ -56,6 +56,8 @@ MODEL_COLUMNS = [
 PMML_DEFAULT_GAMMA = 1.0
 PMML_DEFAULT_COEF0 = 1.0
 PMML_DEFAULT_DEGREE = 1.0
+# Default of the intercept (absoluteValue) and of each coefficient value.
+PMML_DEFAULT_COEFFICIENT = 0.0
 
 
 def _field(col: Column, dotted: str) -> Column:
@@ -125,7 +127,8 @@ def load_models(documents: DataFrame) -> DataFrame:
         lambda vid: F.try_element_at(F.filter(F.col("instances"), lambda i: i["id"] == vid), F.lit(1)),
     )
     coefficients = F.transform(
-        _field(svm, "SupportVectorMachine.Coefficients.Coefficient"), lambda c: c["_value"]
+        _field(svm, "SupportVectorMachine.Coefficients.Coefficient"),
+        lambda c: F.coalesce(c["_value"], F.lit(PMML_DEFAULT_COEFFICIENT)),
     )
     staged = parsed.select(
         "path",
@@ -136,7 +139,9 @@ def load_models(documents: DataFrame) -> DataFrame:
         instances.alias("instances"),
         sv_ids.alias("sv_ids"),
         coefficients.alias("coefficients"),
-        _field(svm, "SupportVectorMachine.Coefficients._absoluteValue").alias("intercept"),
+        F.coalesce(
+            _field(svm, "SupportVectorMachine.Coefficients._absoluteValue"), F.lit(PMML_DEFAULT_COEFFICIENT)
+        ).alias("intercept"),
         svm["LocalTransformations"].alias("local_transformations"),
         svm["RadialBasisKernelType"].alias("rbf"),
         svm["LinearKernelType"].alias("linear"),
@@ -170,8 +175,6 @@ def load_models(documents: DataFrame) -> DataFrame:
             | F.exists("resolved", lambda r: r.isNull())
             | (F.size("coefficients") != F.size("sv_ids"))
             | F.exists("instances", lambda i: ~i["ok"])
-            | F.exists("coefficients", lambda c: c.isNull())
-            | F.col("intercept").isNull()
         ))
     )
     kernel = (
@@ -185,7 +188,7 @@ def load_models(documents: DataFrame) -> DataFrame:
         | kernel.isNull()
         | (F.coalesce(F.trim(F.col("local_transformations")), F.lit("")) != "")
         | (F.size("input_fields") < 1)
-        | F.exists("input_fields", lambda f: ~F.upper(F.trim(f)).isin("G", "R", "B"))
+        | F.exists("input_fields", lambda f: ~F.upper(f).isin("G", "R", "B"))
     )
     status = F.when(invalid, "invalid").when(unsupported, "unsupported").otherwise("ok")
     ok = F.col("status") == "ok"
