@@ -58,6 +58,13 @@ CONTROL_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of the stored scored rows: the scoring result and what the text
+# outputs print.
+STORED_COLUMNS = [
+    "event_id", "app", "occurred_at", "received_at", "r", "g", "label",
+    "version", "model_id", "status", "score",
+]
+
 ALL_OUTPUTS = frozenset({"scored", "text", "accuracy", "totals", "daily", "latest_error"})
 
 
@@ -107,7 +114,7 @@ class ServingStream:
         outputs: frozenset[str] = ALL_OUTPUTS,
         method: str = "arrow",
         lateness_seconds: int = 2 * 86400,
-        bucket_seconds: int = accuracy.DEFAULT_BUCKET_SECONDS,
+        bucket_seconds: int | None = None,
     ):
         checkpoint_root(spark)
         self.spark = spark
@@ -179,7 +186,7 @@ class ServingStream:
         served = scoring.served_versions(reg, stored_models(self.documents)).checkpoint(eager=True)
         attached = scoring.attach_models(batch, served)
         scored = scoring.score_attached(attached, served, self.method)
-        self._write(scored.select(*scoring.ATTACHED_COLUMNS, "score"), "scored", batch_id)
+        self._write(scored.select(*STORED_COLUMNS), "scored", batch_id)
         stored = spark.read.parquet(f"{self.path('scored')}/batch_id={batch_id}")
 
         if "text" in self.outputs:
@@ -191,8 +198,9 @@ class ServingStream:
         counted = accuracy.counted_rows(scoring.classify(stored))
         previous = _read_state(spark, self.path("state/totals"), batch_id, TOTALS_SCHEMA)
         if self.outputs & {"accuracy", "text", "latest_error"}:
+            width = self.bucket_seconds or accuracy.choose_bucket_seconds(counted)
             running = accuracy.running_accuracy(
-                counted, self.bucket_seconds, offsets=previous, extra_columns=["app", "version"]
+                counted, width, offsets=previous, extra_columns=["app", "version"]
             )
             self._write(running, "accuracy", batch_id)
             rows = spark.read.parquet(f"{self.path('accuracy')}/batch_id={batch_id}")
