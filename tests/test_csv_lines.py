@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from modelserve.sources import csv_lines
 from modelserve.sources.tables import EVENT_CSV_LINES

@@ -1,6 +1,3 @@
-import datetime as dt
-
-import pytest
 from pyspark.sql import functions as F
 
 from modelserve.functions.paths import version_from_model_id, version_from_path

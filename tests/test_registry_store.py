@@ -1,6 +1,3 @@
-import datetime as dt
-
-from pyspark.sql import functions as F
 
 from modelserve.operators import registry, registry_store
 from modelserve.sources.tables import MODEL_ANNOUNCEMENTS

@@ -1,4 +1,3 @@
-import pandas as pd
 import pytest
 
 from modelserve.plans import jobs
@@ -37,7 +36,6 @@ def test_status_counts_match_brute_force(spark, data_dir, expected_scores):
 @pytest.mark.parametrize("method", ["arrow", "expression"])
 def test_scores_match_brute_force(spark, data_dir, expected_scores, method):
     from modelserve.plans.serving import Serving
-    from modelserve.operators import scoring
 
     s = Serving(spark, data_dir, method=method)
     got = s.scored.where("status = 'ok'").select("event_id", "model_id", "score", "received_at").toPandas()
