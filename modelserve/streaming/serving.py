@@ -46,8 +46,10 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("event_day", T.DateType()),
         T.StructField("events", T.LongType()),
         T.StructField("successes", T.LongType()),
+        T.StructField("final", T.BooleanType()),
     ]
 )
+WATERMARK_SCHEMA = T.StructType([T.StructField("latest_arrival", T.TimestampType())])
 CONTROL_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -214,6 +216,8 @@ class ServingStream:
                 self._write(accuracy.latest_version_error_report(latest, expected), "latest_error", batch_id)
 
         if "daily" in self.outputs:
+            # Rows later than the bound are left out.  A day is final once the
+            # latest arrival seen minus the bound has passed the day's end.
             on_time = counted.where(
                 (F.unix_micros("received_at") - F.unix_micros("occurred_at"))
                 <= F.lit(self.lateness_seconds * 1_000_000)
@@ -222,9 +226,24 @@ class ServingStream:
                 F.count(F.lit(1)).alias("events"), F.sum("hit").alias("successes")
             )
             before = _read_state(spark, self.path("state/daily"), batch_id, DAILY_SCHEMA)
-            daily = before.unionByName(today).groupBy("model_id", "event_day").agg(
+            seen = _read_state(spark, self.path("state/watermark"), batch_id, WATERMARK_SCHEMA)
+            latest = seen.unionByName(batch.select(F.max("received_at").alias("latest_arrival"))).agg(
+                F.max("latest_arrival").alias("latest_arrival")
+            )
+            daily = before.drop("final").unionByName(today).groupBy("model_id", "event_day").agg(
                 F.sum("events").cast("long").alias("events"), F.sum("successes").cast("long").alias("successes")
             )
+            self._write(latest, "state/watermark", batch_id)
+            latest_arrival = spark.read.schema(WATERMARK_SCHEMA).parquet(
+                f"{self.path('state/watermark')}/batch_id={batch_id}"
+            ).first()
+            watermark = latest_arrival["latest_arrival"] if latest_arrival else None
+            day_end = (F.unix_date("event_day").cast("long") + 1) * 86400
+            if watermark is None:
+                final = F.lit(False)
+            else:
+                final = day_end + F.lit(self.lateness_seconds) <= F.unix_seconds(F.lit(watermark))
+            daily = daily.select("model_id", "event_day", "events", "successes", final.alias("final"))
             self._write(daily, "state/daily", batch_id)
 
         # Counters last: a batch is complete once its totals are stored.
@@ -234,6 +253,9 @@ class ServingStream:
         totals = previous.unionByName(batch_totals).groupBy("app", "version", "model_id").agg(
             F.sum("events").cast("long").alias("events"), F.sum("successes").cast("long").alias("successes")
         )
+        if "totals" in self.outputs:
+            touched = batch_totals.select("model_id")
+            self._write(totals.join(touched, "model_id", "left_semi"), "updates", batch_id)
         self._write(totals, "state/totals", batch_id)
 
     # ------------------------------------------------------------ results

@@ -63,6 +63,11 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     assert sorted(map(tuple, stream_rows.collect())) == sorted(map(tuple, batch_rows.collect()))
 
     totals = second.latest_state("totals", TOTALS_SCHEMA).select("model_id", "events", "successes")
+    updates = second.spark.read.parquet(second.path("updates"))
+    last_update = updates.groupBy("model_id").agg(F.max_by(F.struct("events", "successes"), "batch_id").alias("u"))
+    assert sorted((r.model_id, r.u.events, r.u.successes) for r in last_update.collect()) == sorted(
+        map(tuple, totals.collect())
+    )
     want = jobs.model_accuracy(spark, data_dir).select("model_id", "events", "successes")
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))
 
@@ -92,4 +97,13 @@ def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
         (F.unix_micros("received_at") - F.unix_micros("occurred_at")) <= F.lit(2 * 86400 * 1_000_000)
     )
     want = daily_accuracy(counted).select("model_id", "event_day", "events", "successes")
-    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, want.collect()))
+    got = daily.select("model_id", "event_day", "events", "successes")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    latest = spark.read.parquet(server.path("state/watermark")).agg(F.max("latest_arrival")).first()[0]
+    days = daily.select("event_day", "final").distinct().collect()
+    import datetime as dt
+
+    for r in days:
+        day_end = dt.datetime.combine(r.event_day, dt.time()) + dt.timedelta(days=1)
+        assert r.final == (day_end + dt.timedelta(days=2) <= latest)
+    assert any(r.final for r in days)
