@@ -5,9 +5,10 @@ Two things are read from the session rather than hard-coded:
 * the shared folder for checkpoints and intermediate tables
   (``spark.checkpoint.dir``); jobs that cut lineage or keep stream state write
   below it, never to a machine-local folder when running on a cluster;
-* the size limit for broadcasting a small side of a join
-  (``modelserve.broadcast.maxRows``), checked against an exact row count
-  before a side is broadcast.
+* the size limits for broadcasting a small side of a join
+  (``modelserve.broadcast.maxRows`` and ``modelserve.broadcast.maxBytes``),
+  checked against an exact row count and a byte estimate before a side is
+  broadcast.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_MAX_ROWS_KEY = "modelserve.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES_KEY = "modelserve.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 # Models whose support vectors hold more values than this are scored with the
 # JVM expression form instead of being shipped to Python workers.
@@ -31,6 +34,10 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_MAX_BYTES_KEY, str(DEFAULT_BROADCAST_MAX_BYTES)))
+
+
 def arrow_model_max_values(spark: SparkSession) -> int:
     return int(spark.conf.get(ARROW_MODEL_MAX_VALUES_KEY, str(DEFAULT_ARROW_MODEL_MAX_VALUES)))
 

@@ -12,13 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelserve.config import broadcast_max_rows
+from modelserve.config import broadcast_max_bytes, broadcast_max_rows
 
 
-def fits_broadcast(small: DataFrame) -> bool:
-    """True when ``small`` has at most the configured number of rows."""
-    limit = broadcast_max_rows(small.sparkSession)
-    return small.limit(limit + 1).count() <= limit
+def fits_broadcast(small: DataFrame, row_bytes: Column | None = None) -> bool:
+    """True when ``small`` has at most the configured number of rows and,
+    given a per-row byte estimate, at most the configured bytes."""
+    spark = small.sparkSession
+    max_rows = broadcast_max_rows(spark)
+    if row_bytes is None:
+        return small.limit(max_rows + 1).count() <= max_rows
+    stats = small.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    return stats["n"] <= max_rows and (stats["b"] or 0) <= broadcast_max_bytes(spark)
 
 
 def join_small(
@@ -26,9 +31,10 @@ def join_small(
     small: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
+    row_bytes: Column | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when it fits."""
-    if fits_broadcast(small):
+    if fits_broadcast(small, row_bytes):
         small = F.broadcast(small)
     return big.join(small, on, how)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from modelserve.config import arrow_model_max_values
 from modelserve.functions.kernels import folded_linear_score, kernel_score
-from modelserve.operators.joins import join_small, spread
+from modelserve.operators.joins import fits_broadcast, join_small, spread
 from modelserve.sources.pmml import folded_weights
 
 # Model input field names and the event columns they bind to (case ignored).
@@ -74,8 +74,42 @@ def served_versions(registry: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+# Version columns that travel with each tagged row; the model parameters join
+# in only where the scoring needs them.
+_VERSION_COLUMNS = [
+    "version", "model_id", "path", "active_from", "model_status", "input_fields",
+    "kernel", "output_scale", "output_offset",
+]
+_SCORING_PARAMS = ["gamma", "coef0", "degree", "support_vectors", "coefficients", "intercept", "weights"]
+
+
+def _param_bytes() -> Column:
+    """Estimated bytes of one model's parameters."""
+    width = F.greatest(F.coalesce(F.size("input_fields"), F.lit(0)), F.lit(1))
+    values = (
+        F.greatest(F.coalesce(F.size("support_vectors"), F.lit(0)), F.lit(0)) * width
+        + F.greatest(F.coalesce(F.size("coefficients"), F.lit(0)), F.lit(0))
+        + F.greatest(F.coalesce(F.size("weights"), F.lit(0)), F.lit(0))
+    )
+    return values.cast("long") * 8 + 128
+
+
+def _with_params(attached: DataFrame, served: DataFrame) -> DataFrame:
+    """Attached rows with their model's scoring parameters."""
+    params = served.where(F.col("model_status") == "ok").select(
+        F.col("model_id").alias("_p_model_id"), *_SCORING_PARAMS
+    )
+    sized = served.where(F.col("model_status") == "ok")
+    joined = attached.join(
+        F.broadcast(params) if fits_broadcast(sized, _param_bytes()) else params,
+        F.col("model_id") == F.col("_p_model_id"),
+        "left",
+    )
+    return joined.drop("_p_model_id")
+
+
 def _attach(events: DataFrame, served: DataFrame, condition_on_time: bool) -> DataFrame:
-    versions = served.select(F.col("app").alias("_v_app"), *[c for c in served.columns if c != "app"])
+    versions = served.select(F.col("app").alias("_v_app"), *_VERSION_COLUMNS)
     cond = F.col("app") == F.col("_v_app")
     if condition_on_time:
         cond = cond & (F.col("active_from") <= F.col("received_at"))
@@ -224,7 +258,8 @@ def score_attached(attached: DataFrame, served: DataFrame, method: str = "arrow"
     if method == "arrow":
         column = _arrow_score_column(served)
     if column is None:
-        scored = attached.withColumn("score", _expression_score())
+        scored = _with_params(attached, served).withColumn("score", _expression_score())
+        scored = scored.drop(*_SCORING_PARAMS)
     else:
         scored = attached.withColumn("score", column)
     scaled = F.when(
@@ -258,7 +293,7 @@ def is_hit(label: Column, prediction: Column) -> Column:
     return F.coalesce(label.cast("double") == prediction, F.lit(False))
 
 
-def evaluate_with(attached: DataFrame, fn, name: str = "result") -> DataFrame:
+def evaluate_with(attached: DataFrame, served: DataFrame, fn, name: str = "result") -> DataFrame:
     """Apply a caller's evaluation to each attached row.
 
     ``fn(event, model)`` receives two struct columns - the event (event_id,
@@ -268,9 +303,10 @@ def evaluate_with(attached: DataFrame, fn, name: str = "result") -> DataFrame:
     and returns a column, so the caller chooses the features and the output
     shape.  It may wrap a pandas UDF.  The result is added as ``name``.
     """
+    rows = _with_params(attached, served)
     event = F.struct(*[F.col(c) for c in TAGGED_COLUMNS])
     model = F.struct(
         F.col("status"),
         *[F.col(c) for c in _MODEL_PARAMS if c != "weights"],
     )
-    return attached.withColumn(name, fn(event, model))
+    return rows.withColumn(name, fn(event, model)).drop(*_SCORING_PARAMS)
