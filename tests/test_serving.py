@@ -47,3 +47,28 @@ def test_scores_match_brute_force(spark, data_dir, expected_scores, method):
     diff = (got["score"] - want["score"].astype(float)).abs()
     scale = want["score"].astype(float).abs().clip(lower=1.0)
     assert (diff <= 1e-6 * scale).all()
+
+
+@pytest.mark.parametrize("folder_name", ["data_dir", "odd_dir"])
+def test_model_table_matches_element_tree_parse(spark, request, folder_name):
+    import numpy as np
+
+    from modelserve.sources.pmml import load_models
+
+    folder = request.getfixturevalue(folder_name)
+    docs = spark.read.parquet(f"{folder}/model_documents.parquet")
+    got = {r.path: r for r in load_models(docs).collect()}
+    for row in docs.select("path", "content").collect():
+        want = brute_force.parse_model(row.content)
+        have = got[row.path]
+        assert have.status == want["status"], row.path
+        if want["status"] != "ok":
+            continue
+        assert have.input_fields == want["fields"]
+        assert have.kernel == want["kernel"]
+        assert have.intercept == pytest.approx(want["intercept"])
+        assert np.allclose(np.array(have.coefficients), want["coefs"])
+        assert np.allclose(np.array(have.support_vectors).reshape(want["vectors"].shape), want["vectors"])
+        if want["kernel"] != "linear":
+            assert have.gamma == pytest.approx(want["params"]["gamma"])
+        assert (have.output_scale, have.output_offset) == (want["scale"], want["offset"])
