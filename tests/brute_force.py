@@ -6,7 +6,6 @@ library so that both have to agree.
 
 from __future__ import annotations
 
-import math
 import re
 import xml.etree.ElementTree as ET
 
@@ -124,17 +123,16 @@ def parse_model(content: str) -> dict:
 
 
 def score(model: dict, x: np.ndarray) -> float:
+    """intercept + sum_i coefficients[i] * K(x, vectors[i]) for one event."""
     p = model["params"]
-    total = model["intercept"]
-    for v, a in zip(model["vectors"], model["coefs"]):
-        if model["kernel"] == "rbf":
-            k = math.exp(-p["gamma"] * float(((x - v) ** 2).sum()))
-        elif model["kernel"] == "linear":
-            k = float(x @ v)
-        else:
-            k = (p["gamma"] * float(x @ v) + p["coef0"]) ** p["degree"]
-        total += a * k
-    return total
+    v = model["vectors"]
+    if model["kernel"] == "rbf":
+        k = np.exp(-p["gamma"] * ((v - x) ** 2).sum(axis=1))
+    elif model["kernel"] == "linear":
+        k = v @ x
+    else:
+        k = (p["gamma"] * (v @ x) + p["coef0"]) ** p["degree"]
+    return model["intercept"] + float(np.dot(model["coefs"], k))
 
 
 def scored_rows(events: pd.DataFrame, ann: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:

@@ -17,6 +17,23 @@ def expected_scores(spark, data_dir):
     )
 
 
+def test_model_accuracy_on_dirty_copy_matches_brute_force(spark, odd_dir):
+    expected = brute_force.scored_rows(
+        _pdf(spark, odd_dir, "pixel_events"),
+        _pdf(spark, odd_dir, "model_announcements"),
+        _pdf(spark, odd_dir, "model_documents"),
+    )
+    got = jobs.model_accuracy(spark, odd_dir).toPandas().sort_values("model_id").reset_index(drop=True)
+    want = brute_force.model_accuracy(expected).sort_values("model_id").reset_index(drop=True)
+    assert list(got["model_id"]) == list(want["model_id"])
+    assert list(got["events"]) == list(want["events"])
+    assert list(got["successes"]) == list(want["successes"])
+    status = jobs.scoring_status_summary(spark, odd_dir).toPandas()
+    want_status = expected.groupby(["model_id", "status"]).size().rename("want").reset_index()
+    merged = status.merge(want_status, on=["model_id", "status"], how="outer")
+    assert (merged["row_count"] == merged["want"]).all()
+
+
 def test_model_accuracy_matches_brute_force(spark, data_dir, expected_scores):
     got = jobs.model_accuracy(spark, data_dir).toPandas().sort_values("model_id").reset_index(drop=True)
     want = brute_force.model_accuracy(expected_scores).sort_values("model_id").reset_index(drop=True)
