@@ -127,6 +127,8 @@ class ServingStream:
         self.method = method
         self.lateness_seconds = lateness_seconds
         self.bucket_seconds = bucket_seconds
+        # State folders written by this instance, by state name.
+        self._state_written: dict[str, set[int]] = {}
 
     # ------------------------------------------------------------ folders
 
@@ -181,6 +183,18 @@ class ServingStream:
             writer.text(target)
         else:
             writer.parquet(target)
+        if name.startswith("state/"):
+            self._state_written.setdefault(name, set()).add(batch_id)
+
+    def _drop_old_state(self, batch_id: int) -> None:
+        """Remove state folders this instance wrote for batches before
+        ``batch_id - 1``: a rerun of ``batch_id`` reads only the state of the
+        batch before it, so older state is never read again."""
+        for name, written in self._state_written.items():
+            for old in sorted(b for b in written if b < batch_id - 1):
+                fs, hpath = _fs(self.spark, f"{self.path(name)}/batch_id={old}")
+                fs.delete(hpath, True)
+                written.discard(old)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -257,6 +271,7 @@ class ServingStream:
             touched = batch_totals.select("model_id")
             self._write(totals.join(touched, "model_id", "left_semi"), "updates", batch_id)
         self._write(totals, "state/totals", batch_id)
+        self._drop_old_state(batch_id)
 
     # ------------------------------------------------------------ results
 

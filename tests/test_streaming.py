@@ -57,6 +57,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     batches = sorted(int(n.split("=")[1]) for n in os.listdir(f"{job}/accuracy") if n.startswith("batch_id="))
     assert len(batches) >= 4
 
+
     key = ["model_id", "event_id", "received_at"]
     stream_rows = second.read_output("accuracy").select(*RUNNING_COLUMNS)
     batch_rows = jobs.running_accuracy(spark, data_dir)
@@ -84,7 +85,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
 
 
 def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
-    staged = _stage_tables(spark, data_dir, str(tmp_path), parts=2)
+    staged = _stage_tables(spark, data_dir, str(tmp_path), parts=4)
     t = Tables(spark, staged)
     server = ServingStream(spark, str(tmp_path / "job"), t.model_documents, outputs=frozenset({"daily"}),
                            lateness_seconds=2 * 86400)
@@ -107,3 +108,7 @@ def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
         day_end = dt.datetime.combine(r.event_day, dt.time()) + dt.timedelta(days=1)
         assert r.final == (day_end + dt.timedelta(days=2) <= latest)
     assert any(r.final for r in days)
+    # One run of four batches keeps only its last two state folders.
+    for name in ("daily", "totals", "watermark"):
+        kept = sorted(n for n in os.listdir(server.path(f"state/{name}")) if n.startswith("batch_id="))
+        assert kept == ["batch_id=2", "batch_id=3"], name
