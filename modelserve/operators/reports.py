@@ -295,3 +295,14 @@ def label_balance_by_day(events: DataFrame) -> DataFrame:
         "app", "event_day", "rows", "positives", "negatives", "other_labels", "unlabelled",
         F.when(known > 0, F.col("positives") / known).alias("positive_share"),
     )
+
+
+def unannounced_models(models: DataFrame, registry: DataFrame, documents: DataFrame) -> DataFrame:
+    """Model files that no registry path names, with their load status and
+    file time, so the model store can be cleaned up.  A file is matched by its
+    exact path, as serving matches it."""
+    named = registry.select("path").distinct()
+    files = documents.select("path", "modified_at")
+    loaded = models.select("path", "status", "kernel")
+    orphans = files.join(named, "path", "left_anti")
+    return orphans.join(loaded, "path", "left").select("path", "status", "kernel", "modified_at")

@@ -241,6 +241,12 @@ def label_balance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_balance_by_day(Tables(spark, data_dir).pixel_events)
 
 
+def unannounced_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model files that no announcement names, with their load status."""
+    s = Serving(spark, data_dir)
+    return reports.unannounced_models(s.models, s.registry, s.tables.model_documents)
+
+
 def version_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary line per registered version."""
     s = Serving(spark, data_dir)

@@ -75,3 +75,11 @@ def test_score_drift_counts_scored_rows(spark, folder):
     assert sorted(map(tuple, drift.collect())) == sorted(map(tuple, totals.collect()))
     q = jobs.score_drift_by_day(spark, folder).toPandas()
     assert (q["q01"] <= q["q25"]).all() and (q["q25"] <= q["q50"]).all() and (q["q75"] <= q["q99"]).all()
+
+
+def test_unannounced_models_complement_announced_ones(spark, folder):
+    orphans = {r.path for r in jobs.unannounced_models(spark, folder).collect()}
+    named = {r.path for r in jobs.active_versions(spark, folder).collect()}
+    docs = {r.path for r in spark.read.parquet(f"{folder}/model_documents.parquet").select("path").collect()}
+    assert orphans == docs - named
+    assert orphans
