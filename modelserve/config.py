@@ -27,7 +27,7 @@ DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Models whose support vectors hold more values than this are scored with the
 # JVM expression form instead of being shipped to Python workers.
 ARROW_MODEL_MAX_VALUES_KEY = "modelserve.arrow.maxModelValues"
-DEFAULT_ARROW_MODEL_MAX_VALUES = 20_000_000
+DEFAULT_ARROW_MODEL_MAX_VALUES = 4_000_000
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
