@@ -112,3 +112,34 @@ def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
     for name in ("daily", "totals", "watermark"):
         kept = sorted(n for n in os.listdir(server.path(f"state/{name}")) if n.startswith("batch_id="))
         assert kept == ["batch_id=2", "batch_id=3"], name
+
+
+class _FailOnce(ServingStream):
+    """Fails inside one batch after its outputs are written and before its
+    counters are stored, as a lost driver or executor would."""
+
+    failed = False
+
+    def _write(self, df, name, batch_id, fmt="parquet"):
+        if name == "state/totals" and batch_id == 1 and not _FailOnce.failed:
+            _FailOnce.failed = True
+            raise RuntimeError("failure injected by the test")
+        super()._write(df, name, batch_id, fmt)
+
+
+def test_failure_inside_a_batch_then_restart(spark, data_dir, tmp_path):
+    staged = _stage_tables(spark, data_dir, str(tmp_path), parts=3)
+    t = Tables(spark, staged)
+    job = str(tmp_path / "job")
+    outputs = frozenset({"accuracy", "totals"})
+    broken = _FailOnce(spark, job, t.model_documents, outputs=outputs)
+    try:
+        broken.run(stream_table(spark, staged, "model_announcements"), stream_table(spark, staged, "pixel_events", 1))
+    except Exception:
+        pass
+    assert _FailOnce.failed
+    fixed = ServingStream(spark, job, t.model_documents, outputs=outputs)
+    fixed.run(stream_table(spark, staged, "model_announcements"), stream_table(spark, staged, "pixel_events", 1))
+    got = fixed.read_output("accuracy").select(*RUNNING_COLUMNS)
+    want = jobs.running_accuracy(spark, data_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
