@@ -269,10 +269,6 @@ def score_attached(attached: DataFrame, served: DataFrame, method: str = "arrow"
     return scored.withColumn("scaled_score", scaled)
 
 
-def drop_model_params(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in _MODEL_PARAMS if c in df.columns], "model_status", "active_from")
-
-
 def classify_score(score: Column) -> Column:
     """+1.0 for a positive score, otherwise -1.0 (0, -0 and NaN included)."""
     return F.when(F.isnan(score), F.lit(-1.0)).when(score > 0, F.lit(1.0)).otherwise(F.lit(-1.0))
