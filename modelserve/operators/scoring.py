@@ -127,8 +127,9 @@ def attach_models(events: DataFrame, served: DataFrame) -> DataFrame:
     """Fan each event out to the versions of its app announced at or before
     its arrival and give each copy its model and scoring status.
 
-    Returns the tagged columns, ``path``, ``status`` and the model parameters
-    (kept for scoring; :func:`attached_view` projects them away).
+    Returns the tagged columns, ``path``, ``status`` and the version columns
+    scoring reads (input fields, kernel, output rescaling, model status);
+    :func:`attached_view` projects them away.
     """
     return _attach(events, served, condition_on_time=True)
 
