@@ -52,35 +52,51 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
+# A block of identical rows is split into at most this many chunks, so that
+# no task has to expand more than its share of a hot block.
+COPY_CHUNKS = 64
+
+
 def running_accuracy(
     counted: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     offsets: DataFrame | None = None,
     extra_columns: list[str] | None = None,
+    copy_chunks: int = COPY_CHUNKS,
 ) -> DataFrame:
     """One row per counted row with the model's running successes and events.
 
     ``offsets`` (model_id, successes, events) optionally gives counts carried
     in from earlier input, as a stream does between batches.
 
-    The rows are shuffled once, by (model_id, time bucket).  Running counts
-    inside each bucket and the bucket's totals come from windows over that
-    one partitioning; the totals, one row per model and bucket, are summed
-    over earlier buckets and joined back.  Both uses of the shuffled rows
-    read the same shuffle output.
+    Identical rows (copies of one event) are interchangeable, so they are
+    first collapsed, with map-side aggregation, into at most ``copy_chunks``
+    weighted chunks per block; a block of copies holding a large share of the
+    input never lands in one task.  The chunks are shuffled once by
+    (model_id, time bucket); running counts inside each bucket and the
+    bucket's totals come from windows over that one partitioning, and the
+    totals of earlier buckets (one row per model and bucket) are joined back.
+    Finally the chunks are spread over the cluster and expanded back to one
+    row per counted row.
     """
     extra = [c for c in (extra_columns or []) if c not in RUNNING_COLUMNS]
-    rows = counted.withColumn("_bucket", time_bucket(F.col("received_at"), bucket_seconds))
+    row_key = ["model_id", "received_at", "event_id", "label", "prediction", "hit", *extra]
+    chunks = (
+        counted.select(*row_key, F.floor(F.rand(17) * copy_chunks).cast("int").alias("_chunk"))
+        .groupBy(*row_key, "_chunk")
+        .agg(F.count(F.lit(1)).alias("_k"))
+        .withColumn("_bucket", time_bucket(F.col("received_at"), bucket_seconds))
+    )
     bucket = Window.partitionBy("model_id", "_bucket")
-    within = bucket.orderBy("received_at", "event_id").rowsBetween(
+    within = bucket.orderBy("received_at", "event_id", "_chunk", "label", "prediction").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = rows.select(
-        "model_id", "_bucket", "event_id", "received_at", "label", "prediction", *extra,
-        F.sum("hit").over(within).alias("_l_hits"),
-        F.count(F.lit(1)).over(within).alias("_l_events"),
-        F.sum("hit").over(bucket).alias("_b_hits"),
-        F.count(F.lit(1)).over(bucket).alias("_b_events"),
+    local = chunks.select(
+        *row_key, "_chunk", "_k", "_bucket",
+        (F.sum(F.col("_k") * F.col("hit")).over(within) - F.col("_k") * F.col("hit")).alias("_l_hits"),
+        (F.sum("_k").over(within) - F.col("_k")).alias("_l_events"),
+        F.sum(F.col("_k") * F.col("hit")).over(bucket).alias("_b_hits"),
+        F.sum("_k").over(bucket).alias("_b_events"),
     )
     per_bucket = local.groupBy("model_id", "_bucket").agg(
         F.max("_b_events").alias("_b_events"), F.max("_b_hits").alias("_b_hits")
@@ -110,9 +126,18 @@ def running_accuracy(
     # adaptive execution, which broadcasts them when small.  Otherwise only
     # they are shuffled, since ``local`` is already partitioned by the keys.
     joined = local.join(bucket_offsets, ["model_id", "_bucket"], "inner")
-    successes = (F.col("_l_hits") + F.col("_off_hits")).cast("long")
-    events = (F.col("_l_events") + F.col("_off_events")).cast("long")
-    return joined.select(
+    starts = joined.select(
+        *row_key, "_k",
+        (F.col("_l_events") + F.col("_off_events")).alias("_start_events"),
+        (F.col("_l_hits") + F.col("_off_hits")).alias("_start_hits"),
+    )
+    spread_chunks = starts.repartition("model_id", "event_id", "_start_events")
+    expanded = spread_chunks.select(
+        *row_key, "_start_events", "_start_hits", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias("_i")
+    )
+    successes = (F.col("_start_hits") + F.col("_i") * F.col("hit")).cast("long")
+    events = (F.col("_start_events") + F.col("_i")).cast("long")
+    return expanded.select(
         "model_id", "event_id", "received_at", "label", "prediction",
         successes.alias("successes"),
         events.alias("events"),

@@ -61,3 +61,17 @@ def test_two_level_running_counts_equal_plain_cumulative_counts(spark, rows, buc
         finals[r.model_id] = max(finals.get(r.model_id, (0, 0)), (r.events, r.successes))
     for m, seq in by_key.items():
         assert finals[m] == (len(seq), sum(hit for _, hit in seq))
+
+
+def test_hot_block_of_copies_is_counted_in_order(spark):
+    base = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    # Made-up rows: one event delivered 3000 times between other events.
+    rows = [("m", 1, base, 1, 1.0, 1)]
+    rows += [("m", 2, base + dt.timedelta(hours=1), -1, 1.0, 0)] * 3000
+    rows += [("m", 3, base + dt.timedelta(hours=2), 1, 1.0, 1)]
+    df = spark.createDataFrame(
+        rows, "model_id string, event_id long, received_at timestamp, label int, prediction double, hit long"
+    ).repartition(4)
+    got = sorted((r.event_id, r.events, r.successes) for r in accuracy.running_accuracy(df, 3600, copy_chunks=8).collect())
+    want = sorted([(1, 1, 1)] + [(2, 1 + i, 1) for i in range(1, 3001)] + [(3, 3002, 2)])
+    assert got == want
