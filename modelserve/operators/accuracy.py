@@ -8,7 +8,8 @@ Running accuracy is a cumulative count per model ordered by
 all of a model's rows - possibly a third of the traffic - to one task, so it
 is computed in two levels: running counts inside ``(model_id, time bucket)``
 partitions, plus the totals of the model's earlier buckets, taken from a
-small per-bucket aggregate.
+small per-bucket aggregate.  Copies of one event are interchangeable and are
+counted as weighted chunks, so a hot block of copies is split as well.
 """
 
 from __future__ import annotations
