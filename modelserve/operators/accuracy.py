@@ -74,8 +74,8 @@ def running_accuracy(
     first collapsed, with map-side aggregation, into at most ``copy_chunks``
     weighted chunks per block; a block of copies holding a large share of the
     input never lands in one task.  The chunks are shuffled once by
-    (model_id, time bucket); running counts inside each bucket and the
-    bucket's totals come from windows over that one partitioning, and the
+    (model_id, time bucket) for running counts inside each bucket; the
+    bucket totals come from a partial aggregate of the same chunks, and the
     totals of earlier buckets (one row per model and bucket) are joined back.
     Finally the chunks are spread over the cluster and expanded back to one
     row per counted row.
@@ -88,19 +88,16 @@ def running_accuracy(
         .agg(F.count(F.lit(1)).alias("_k"))
         .withColumn("_bucket", time_bucket(F.col("received_at"), bucket_seconds))
     )
-    bucket = Window.partitionBy("model_id", "_bucket")
-    within = bucket.orderBy("received_at", "event_id", "_chunk", "label", "prediction").rowsBetween(
+    within = Window.partitionBy("model_id", "_bucket").orderBy("received_at", "event_id", "_chunk", "label", "prediction").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = chunks.select(
         *row_key, "_chunk", "_k", "_bucket",
         (F.sum(F.col("_k") * F.col("hit")).over(within) - F.col("_k") * F.col("hit")).alias("_l_hits"),
         (F.sum("_k").over(within) - F.col("_k")).alias("_l_events"),
-        F.sum(F.col("_k") * F.col("hit")).over(bucket).alias("_b_hits"),
-        F.sum("_k").over(bucket).alias("_b_events"),
     )
-    per_bucket = local.groupBy("model_id", "_bucket").agg(
-        F.max("_b_events").alias("_b_events"), F.max("_b_hits").alias("_b_hits")
+    per_bucket = chunks.groupBy("model_id", "_bucket").agg(
+        F.sum("_k").alias("_b_events"), F.sum(F.col("_k") * F.col("hit")).alias("_b_hits")
     )
     earlier = Window.partitionBy("model_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
