@@ -18,6 +18,7 @@ from modelserve.sources.tables import Tables, table_path
 
 
 _SERVED: dict[tuple, DataFrame] = {}
+_COUNTED: dict[tuple, DataFrame] = {}
 
 
 def _stored_state(spark: SparkSession, path: str) -> tuple:
@@ -103,11 +104,24 @@ class Serving:
 
         Running accuracy reads its input twice (rows and per-bucket totals);
         reading a stored table keeps scoring from running twice and cuts the
-        lineage, so a lost executor never re-scores.
+        lineage, so a lost executor never re-scores.  Within a session the
+        stored rows are reused while the events, announcements and model
+        documents are unchanged.
         """
-        path = f"{run_folder(self.spark, 'counted')}/rows"
-        self.counted.select(*COUNTED_COLUMNS).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        key = (
+            self.spark.sparkContext.applicationId,
+            self.tables.data_dir,
+            self.method,
+            *(
+                _stored_state(self.spark, table_path(self.tables.data_dir, name))
+                for name in ("pixel_events", "model_announcements", "model_documents")
+            ),
+        )
+        if key not in _COUNTED:
+            path = f"{run_folder(self.spark, 'counted')}/rows"
+            self.counted.select(*COUNTED_COLUMNS).write.mode("overwrite").parquet(path)
+            _COUNTED[key] = self.spark.read.parquet(path)
+        return _COUNTED[key]
 
     def running(self, extra_columns: list[str] | None = None) -> DataFrame:
         table = self.counted_table
