@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from modelserve.plans import jobs
@@ -89,3 +90,41 @@ def test_model_table_matches_element_tree_parse(spark, request, folder_name):
         if want["kernel"] != "linear":
             assert have.gamma == pytest.approx(want["params"]["gamma"])
         assert (have.output_scale, have.output_offset) == (want["scale"], want["offset"])
+
+
+def _classified(expected):
+    ok = expected[expected["status"] == "ok"].copy()
+    ok["prediction"] = np.where(ok["score"].astype(float) > 0, 1.0, -1.0)
+    return ok
+
+
+def test_version_agreement_matches_brute_force(spark, data_dir, expected_scores):
+    ok = _classified(expected_scores)[["app", "event_id", "version", "prediction"]].drop_duplicates()
+    pairs = ok.merge(ok, on=["app", "event_id"], suffixes=("_a", "_b"))
+    pairs = pairs[pairs["version_a"] < pairs["version_b"]]
+    pairs["same"] = (pairs["prediction_a"] == pairs["prediction_b"]).astype(int)
+    want = pairs.groupby(["app", "version_a", "version_b"]).agg(events=("same", "size"), agree=("same", "sum"))
+    got = jobs.version_agreement(spark, data_dir).toPandas().set_index(["app", "version_a", "version_b"])
+    assert sorted(got.index) == sorted(want.index)
+    assert (got.loc[want.index, "events"].values == want["events"].values).all()
+    assert (got.loc[want.index, "agree"].values == want["agree"].values).all()
+
+
+def test_champion_challenger_matches_brute_force(spark, data_dir, expected_scores):
+    ok = _classified(expected_scores)
+    got = jobs.champion_challenger(spark, data_dir).toPandas().set_index("app")
+    for app, rows in ok.groupby("app"):
+        versions = sorted(rows["version"].unique())
+        if len(versions) < 2:
+            assert app not in got.index
+            continue
+        champ, chall = versions[-2], versions[-1]
+        labelled = rows[rows["label"].notna()]
+        a = labelled[labelled["version"] == champ].drop_duplicates("event_id").set_index("event_id")
+        b = labelled[labelled["version"] == chall].drop_duplicates("event_id").set_index("event_id")
+        both = a.index.intersection(b.index)
+        hits_a = int((a.loc[both, "label"].astype(float) == a.loc[both, "prediction"]).sum())
+        hits_b = int((b.loc[both, "label"].astype(float) == b.loc[both, "prediction"]).sum())
+        row = got.loc[app]
+        assert (row["champion_version"], row["challenger_version"]) == (champ, chall)
+        assert (row["events"], row["champion_successes"], row["challenger_successes"]) == (len(both), hits_a, hits_b)
