@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from modelserve.plans import jobs
@@ -128,3 +129,29 @@ def test_champion_challenger_matches_brute_force(spark, data_dir, expected_score
         row = got.loc[app]
         assert (row["champion_version"], row["challenger_version"]) == (champ, chall)
         assert (row["events"], row["champion_successes"], row["challenger_successes"]) == (len(both), hits_a, hits_b)
+
+
+def test_approx_quantiles_meet_rank_bound(spark, data_dir, expected_scores):
+    ok = expected_scores[expected_scores["status"] == "ok"]
+    got = jobs.approx_score_quantiles(spark, data_dir).toPandas().set_index("model_id")
+    for model_id, rows in ok.groupby("model_id"):
+        scores = np.sort(rows["score"].astype(float).to_numpy())
+        n = len(scores)
+        assert got.loc[model_id, "n"] == n
+        for p, col in [(0.01, "q01"), (0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.99, "q99")]:
+            x = got.loc[model_id, col]
+            assert np.isclose(scores, x, rtol=1e-12, atol=1e-12).any()
+            below = np.searchsorted(scores, x - 1e-12 * max(1.0, abs(x)), side="left")
+            at_most = np.searchsorted(scores, x + 1e-12 * max(1.0, abs(x)), side="right")
+            assert below <= (p + 0.01) * n and at_most >= (p - 0.01) * n
+
+
+def test_version_lifecycle_matches_brute_force(spark, data_dir, expected_scores):
+    got = jobs.version_lifecycle(spark, data_dir).toPandas().set_index("model_id")
+    tagged = expected_scores.groupby("model_id").size()
+    scored = expected_scores[expected_scores["status"] == "ok"].groupby("model_id").size()
+    for model_id, row in got.iterrows():
+        assert row["tagged_rows"] == tagged.get(model_id, 0)
+        assert row["scored_rows"] == scored.get(model_id, 0)
+        if row["status"] != "ok":
+            assert row["scored_rows"] == 0 and pd.isna(row["first_scored_at"])
