@@ -155,3 +155,29 @@ def test_version_lifecycle_matches_brute_force(spark, data_dir, expected_scores)
         assert row["scored_rows"] == scored.get(model_id, 0)
         if row["status"] != "ok":
             assert row["scored_rows"] == 0 and pd.isna(row["first_scored_at"])
+
+
+def test_features_and_rescaled_scores_match_brute_force(spark, data_dir, expected_scores):
+    docs = _pdf(spark, data_dir, "model_documents")
+    models = {r.path: brute_force.parse_model(r.content) for r in docs.itertuples()}
+    feats = jobs.assemble_features(spark, data_dir).toPandas()
+    want_rows = expected_scores[expected_scores["status"].isin(["ok", "bad_input"])]
+    assert len(feats) == len(want_rows)
+    sample = want_rows.drop_duplicates(["event_id", "model_id"]).head(300)
+    got = {(r.event_id, r.model_id): r.features for r in feats.itertuples()}
+    for r in sample.itertuples():
+        m = models[r.path]
+        want = [getattr(r, brute_force.FIELDS[f.upper()]) for f in m["fields"]]
+        have = got[(r.event_id, r.model_id)]
+        assert len(have) == len(want)
+        for h, w in zip(have, want):
+            assert (pd.isna(h) and pd.isna(w)) or float(h) == float(w)
+    rescaled = jobs.rescale_scores(spark, data_dir).toPandas()
+    ok = expected_scores[expected_scores["status"] == "ok"]
+    assert len(rescaled) == len(ok)
+    for r in rescaled.head(300).itertuples():
+        m = models[ok[(ok["event_id"] == r.event_id) & (ok["model_id"] == r.model_id)]["path"].iloc[0]]
+        if m["scale"] is None:
+            assert pd.isna(r.scaled_score)
+        else:
+            assert r.scaled_score == pytest.approx(r.score * m["scale"] + m["offset"])
