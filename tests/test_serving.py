@@ -181,3 +181,25 @@ def test_features_and_rescaled_scores_match_brute_force(spark, data_dir, expecte
             assert pd.isna(r.scaled_score)
         else:
             assert r.scaled_score == pytest.approx(r.score * m["scale"] + m["offset"])
+
+
+def test_derived_reports_match_brute_force(spark, data_dir, expected_scores):
+    ok = _classified(expected_scores)
+    ok["event_day"] = pd.to_datetime(ok["occurred_at"], utc=True).dt.date
+    want = ok.groupby(["model_id", "event_day"]).agg(
+        predictions=("prediction", "size"), positives=("prediction", lambda p: int((p == 1.0).sum()))
+    )
+    got = jobs.daily_positive_rate(spark, data_dir).toPandas().set_index(["model_id", "event_day"])
+    assert sorted(got.index) == sorted(want.index)
+    assert (got.loc[want.index, "positives"].values == want["positives"].values).all()
+
+    acc = brute_force.model_accuracy(expected_scores)
+    best = acc.sort_values(["app", "accuracy", "events", "version"], ascending=[True, False, False, False])
+    best = best.drop_duplicates("app").set_index("app")["version"]
+    got_best = jobs.best_version_per_app(spark, data_dir).toPandas().set_index("app")["version"]
+    assert got_best.sort_index().to_dict() == best.sort_index().to_dict()
+
+    vs = jobs.accuracy_vs_expected(spark, data_dir).toPandas()
+    under = set(jobs.underperforming_versions(spark, data_dir).toPandas()["model_id"])
+    assert under == set(vs[(vs["expected_accuracy"] > 0) & (vs["accuracy"] < vs["expected_accuracy"] - 0.05)]["model_id"])
+    assert (abs(vs["gap"] - (vs["accuracy"] - vs["expected_accuracy"])) < 1e-12).all()
