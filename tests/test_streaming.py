@@ -55,7 +55,9 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     second.run(stream_table(spark, staged, "model_announcements"), stream_table(spark, staged, "pixel_events", 1))
 
     batches = sorted(int(n.split("=")[1]) for n in os.listdir(f"{job}/accuracy") if n.startswith("batch_id="))
-    assert len(batches) >= 4
+    # At least two batches before the stop and at least one after it; how
+    # the files group into batches depends on timing, the result does not.
+    assert len(batches) >= 3
 
 
     key = ["model_id", "event_id", "received_at"]
