@@ -35,10 +35,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelserve.llm.groups import whole_groups
 from modelserve.llm.storage import new_folder, stored
 
 ANCHOR_BYTES = 64
 SEGMENT = 1 << 20
+GROUP_LIMIT = 20_000
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 RUNS = (
     "shard int, file string, row int, first int, last int, anchor bigint, content bigint, n bigint"
@@ -222,51 +224,102 @@ def _grouped(documents: Iterator[tuple]) -> Iterator[list[tuple]]:
         yield some
 
 
-def _edges(runs: DataFrame, contents: DataFrame, length: int) -> DataFrame:
-    """(content, offsets): windows of single runs that other contents hold as well."""
+def _windows(contexts: pa.Table, length: int) -> tuple[np.ndarray, ...]:
+    """(hash, position of its context, offset) of every window of the contexts."""
+    found = [
+        rolling_hashes(np.frombuffer(text, np.uint8).astype(np.uint64), length).view(np.int64)
+        for text in contexts["text"].to_pylist()
+    ]
+    sizes = np.array([len(own) for own in found])
+    offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.concatenate(found), np.repeat(np.arange(len(found)), sizes), offsets.astype(np.int32)
+
+
+def _edges(runs: DataFrame, contents: DataFrame, length: int, group_limit: int) -> DataFrame:
+    """(content, offsets): windows of single runs that other contents hold as well.
+
+    The bytes of all contents with the same anchor meet in one task.  Where these are
+    more than ``group_limit``, their windows are counted across tasks instead.
+    """
     mixed = (
         contents.groupBy("anchor")
-        .agg(F.count("*").alias("contents"), F.min("n").alias("least"))
-        .where("contents > 1 and least = 1")
-        .select("anchor")
+        .agg(F.count("*").alias("size"), F.min("n").alias("least"))
+        .where("size > 1 and least = 1")
+        .select("anchor", (F.col("size") > group_limit).alias("wide"))
     )
-    compared = contents.join(mixed, "anchor", "left_semi").select(
-        "place.*", "content", (F.col("n") == 1).alias("single")
+    compared = contents.join(mixed, "anchor").select(
+        "place.*", "anchor", "content", (F.col("n") == 1).alias("single"), "wide"
     )
+    kept = ["anchor", "content", "single", "wide"]
 
-    def windows(shards: Iterator) -> Iterator[pa.RecordBatch]:
-        names = ["window", "content", "offset", "single"]
+    def bring(shards: Iterator) -> Iterator[pa.RecordBatch]:
         for texts, spans in shards:
             first, last = spans["first"].to_numpy(), spans["last"].to_numpy()
-            content, single = spans["content"].to_numpy(), spans["single"].to_numpy(zero_copy_only=False)
             for some in _grouped(_documents(texts, spans)):
-                columns: list[list[np.ndarray]] = [[] for _ in names]
-                for _, text, own in some:
-                    for i in range(own.start, own.stop):
-                        data = np.frombuffer(text[int(first[i]) : int(last[i]) + length], np.uint8)
-                        found = rolling_hashes(data.astype(np.uint64), length).view(np.int64)
-                        size = len(found)
-                        values = (found, np.full(size, content[i]), np.arange(size, dtype=np.int32),
-                                  np.full(size, bool(single[i])))
-                        for column, value in zip(columns, values, strict=True):
-                            column.append(value)
-                if columns[0]:
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in columns], names)
-
-    compared_windows = stored(
-        _beside_texts(runs, compared, windows, "window bigint, content bigint, offset int, single boolean"),
-        "edge-windows",
+                own = [
+                    text[int(first[i]) : int(last[i]) + length]
+                    for _, text, rows in some
+                    for i in range(rows.start, rows.stop)
+                ]
+                if own:
+                    part = spans.select(kept).slice(some[0][2].start, len(own)).combine_chunks()
+                    yield from part.append_column("text", pa.array(own, pa.binary())).to_batches()
+
+    contexts = stored(
+        _beside_texts(
+            runs, compared, bring,
+            "anchor bigint, content bigint, single boolean, wide boolean, text binary",
+        ),
+        "passage-edges",
     )
-    repeated = compared_windows.groupBy("window").count().where("count > 1").select("window")
-    return (
-        compared_windows.where("single")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "anchor"):
+            window, owner, offset = _windows(table, length)
+            _, back, n = np.unique(window, return_inverse=True, return_counts=True)
+            single = table["single"].to_numpy()
+            hit = (n[back] > 1) & single[owner]
+            owners, starts = np.unique(owner[hit], return_index=True)
+            if len(owners):
+                offsets = pa.ListArray.from_arrays(
+                    pa.array(np.append(starts, hit.sum()), pa.int32()), pa.array(offset[hit])
+                )
+                content = table["content"].to_numpy()[owners]
+                yield pa.record_batch([pa.array(content), offsets], ["content", "offsets"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                table = pa.Table.from_batches([batch.slice(at, 1000)])
+                window, owner, offset = _windows(table, length)
+                content, single = (table[name].to_numpy()[owner] for name in ("content", "single"))
+                yield pa.record_batch(
+                    [pa.array(values) for values in (window, content, single, offset)],
+                    ["window", "content", "single", "offset"],
+                )
+
+    near = (
+        contexts.where("not wide")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(compare, "content bigint, offsets array<int>")
+    )
+    windows = contexts.where("wide").mapInArrow(
+        spread, "window bigint, content bigint, single boolean, offset int"
+    )
+    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    far = (
+        windows.where("single")
         .join(repeated, "window", "left_semi")
         .groupBy("content")
         .agg(F.collect_list("offset").alias("offsets"))
     )
+    return near.union(far)
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeated_passages(
+    docs: DataFrame, length: int = 400, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) per document; ``kept`` is binary."""
     runs = _copy_and_split(docs, length)
     anchored = runs.where("anchor is not null")
@@ -280,7 +333,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     repeated = (
         contents.where("n > 1")
         .select("content", everywhere.alias("offsets"))
-        .union(_edges(runs, contents, length))
+        .union(_edges(runs, contents, length, group_limit))
     )
     spans = anchored.join(repeated, "content").select("shard", "row", "first", "last", "offsets")
     sure = runs.where("anchor is null and file is null").select(

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelserve.llm.components import smallest_reachable
+from modelserve.llm.groups import whole_groups
 from modelserve.llm.storage import stored
 from modelserve.llm.text import lower_words
 
@@ -153,7 +154,9 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for prints, starts in _whole_shards(batches):
+        for table in whole_groups(batches, "shard"):
+            prints, shards = table["bits"].to_numpy(), table["shard"].to_numpy()
+            starts = [0, *np.flatnonzero(np.diff(shards)) + 1, len(shards)]
             u, v = [], []
             for first, last in zip(starts[:-1], starts[1:], strict=True):
                 if last - first > 1:
@@ -168,21 +171,6 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
     return dealt.mapInArrow(link, "u bigint, v bigint")
 
 
-def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Fingerprints in runs of whole shards, with the positions where shards start."""
-    prints, shards = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        prints = np.concatenate([prints, batch["bits"].to_numpy(zero_copy_only=False)])
-        shards = np.concatenate([shards, batch["shard"].to_numpy(zero_copy_only=False)])
-        starts = np.flatnonzero(np.diff(shards, prepend=~shards[:1]))
-        if len(starts) > 1:
-            yield prints[: starts[-1]], starts
-            prints, shards = prints[starts[-1] :], shards[starts[-1] :]
-    if len(prints):
-        starts = np.flatnonzero(np.diff(shards, prepend=~shards[:1]))
-        yield prints, np.append(starts, len(prints))
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """(doc_id, bits, component_id): the smallest id that links lead to, itself included."""
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
