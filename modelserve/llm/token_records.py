@@ -46,7 +46,7 @@ INDEX = (
     "doc_id bigint, shard int, file string, offset bigint, length bigint,"
     " n_tokens bigint, before bigint"
 )
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 READ_BYTES = 32 * 1024 * 1024
 FRAME = struct.Struct("<QI")
 MASK_DELTA = 0xA282EAD8
@@ -91,26 +91,61 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.dtype).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of a space and the piece
 
-    def _pieces(self, text: str) -> list[str]:
+    def _pieces(self, text: str) -> tuple[str, list[str]]:
+        """The first piece, and the others without the space that each starts with."""
         if self._odd_space.search(text):
-            return self._cut.split(text)
+            first, *rest = self._cut.split(text)
+            return first, [piece[1:] for piece in rest]
         first, *rest = text.split(" ")
-        return [first, *(" " + piece for piece in rest)]
+        return first, rest
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        found = []
+        for at in range(0, len(pieces), 5_000):
+            some = self.tokenizer.encode_batch_fast(pieces[at : at + 5_000], add_special_tokens=False)
+            found += [np.array(encoding.ids, self.dtype).tobytes() for encoding in some]
+        return found
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of a space and a word of letters, each of which is a single input of
+        the merges, so that the slower search for token boundaries runs once."""
+        if not words:
+            return []
+        model = self.tokenizer.model
+        return [
+            np.array([token.id for token in model.tokenize(word)], self.dtype).tobytes()
+            for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + " ".join(words))
+        ]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember new pieces; stops after a last letter are tokens of their own."""
+        bodies = {}
+        for piece in pieces:
+            body = piece.rstrip(".,")
+            bodies[piece] = body if body[-1:].isalpha() else piece
+        new = set(bodies.values()).difference(self.known)
+        letters = [piece for piece in new if piece.isalpha()]
+        others = [piece for piece in new if not piece.isalpha()]
+        self.known.update(zip(letters, self._word_ids(letters), strict=True))
+        self.known.update(zip(others, self._ids([" " + piece for piece in others]), strict=True))
+        stops = list({piece[len(body) :] for piece, body in bodies.items()})
+        ids = dict(zip(stops, self._ids(stops), strict=True))
+        for piece, body in bodies.items():
+            self.known[piece] = self.known[body] + ids[piece[len(body) :]]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text with the end id, as little-endian bytes."""
         cut = [self._pieces(text or "") for text in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            ids = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for piece, encoding in zip(some, ids, strict=True):
-                self.known[piece] = np.array(encoding.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in cut]
+        self._learn(set().union(*(rest for _, rest in cut)).difference(self.known))
+        known, firsts = self.known.__getitem__, self._ids([first for first, _ in cut])
+        return [
+            first + b"".join(map(known, rest)) + self.end
+            for first, (_, rest) in zip(firsts, cut, strict=True)
+        ]
 
 
 _encoders: dict[int, PieceEncoder] = {}
