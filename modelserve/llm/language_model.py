@@ -46,6 +46,7 @@ WINDOW = 16
 WARM_DOCUMENTS = 400
 RATE = 0.004
 WORDS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 4_000_000  # enough to fill all lanes beside a long document
 
 
 def _ending_class(word: bytes) -> int:
@@ -129,9 +130,10 @@ class ClassNetwork:
             d_u = np.concatenate([d_keep, d_reset, d_new * reset], 1)
             grads["turn"] += before.T @ d_u
             back = (back * keep + d_u @ self.w["turn"].T) * (inputs[t] != CLASSES)[:, None]
-        seen = np.zeros((inputs.size, CLASSES + 1), np.float32)
-        seen[np.arange(inputs.size), inputs.ravel()] = 1
-        grads["read"] = seen.T @ changes.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        read = inputs.ravel()[order]
+        starts = np.flatnonzero(np.diff(read, prepend=-1))
+        grads["read"][read[starts]] = np.add.reduceat(changes.reshape(-1, 3 * HIDDEN)[order], starts)
         self._step(grads)
         return last
 
@@ -173,10 +175,24 @@ def _in_lanes(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndar
         yield inputs[at : at + WINDOW], targets[at : at + WINDOW], owners[at : at + WINDOW]
 
 
-def train(network: ClassNetwork, groups: Iterable[list[np.ndarray]]) -> int:
-    """Pass over groups of class sequences once; returns the tokens seen."""
+def _large_groups(read: Iterable[tuple[np.ndarray, tuple]]) -> Iterator[tuple[list, list]]:
+    """Lists of class sequences, and of what belongs to each, of bounded size."""
+    sequences, others, size = [], [], 0
+    for classes, other in read:
+        sequences.append(classes)
+        others.append(other)
+        size += len(classes)
+        if size >= TOKENS_AT_ONCE:
+            yield sequences, others
+            sequences, others, size = [], [], 0
+    if sequences:
+        yield sequences, others
+
+
+def train(network: ClassNetwork, read: Iterable[tuple[np.ndarray, tuple]]) -> int:
+    """Pass over class sequences once; returns the tokens seen."""
     tokens = 0
-    for sequences in groups:
+    for sequences, _ in _large_groups(read):
         state = None
         for inputs, targets, _ in _in_lanes(sequences):
             if state is None:
@@ -237,6 +253,10 @@ def _groups(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[t
                 first, texts, size = i + 1, [], 0
 
 
+def _classes(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, tuple]]:
+    return ((vocabulary.read(words)[1], ()) for _, texts in _groups(batches) for words in texts)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, count) over all documents; words are binary, the end of a text included."""
 
@@ -294,13 +314,13 @@ def trained(docs: DataFrame, frequent: list[tuple[bytes, int]]) -> np.ndarray:
     shared = spark.sparkContext.broadcast(frequent)
     network, vocabulary = ClassNetwork(), Vocabulary(frequent)
     sample = docs.select("text").limit(WARM_DOCUMENTS).toArrow().to_batches()
-    train(network, ([vocabulary.read(w)[1] for w in texts] for _, texts in _groups(sample)))
+    train(network, _classes(sample, vocabulary))
     start = network.flat()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, vocabulary = ClassNetwork(), Vocabulary(shared.value)
         network.set_flat(start)
-        tokens = train(network, ([vocabulary.read(w)[1] for w in texts] for _, texts in _groups(batches)))
+        tokens = train(network, _classes(batches, vocabulary))
         yield pa.record_batch(
             [pa.array([tokens], pa.int64()), pa.array([network.flat()], pa.list_(pa.float64()))],
             ["tokens", "weights"],
@@ -334,24 +354,30 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     in_class = _class_weights(vocabulary, frequent)
     shared = spark.sparkContext.broadcast((frequent, weights, in_class))
 
+    names = ["doc_id", "held_out", "n_tokens", "n_frequent", "frequent_logs", "class_logs", "rare"]
+    rare_words = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_words]
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, weights, in_class = shared.value
         network, vocabulary = ClassNetwork(), Vocabulary(frequent)
         network.set_flat(weights)
-        for batch, texts in _groups(batches):
-            read = [vocabulary.read(words) for words in texts]
-            logs = log10_of_classes(network, [classes for _, classes, _ in read])
-            logs -= [in_class[classes].sum() for _, classes, _ in read]
-            known = [vocabulary.logs[places[places >= 0]].sum() for places, _, _ in read]
-            rare = [list(Counter(words).items()) for _, _, words in read]
-            yield pa.record_batch(
-                [batch["doc_id"], batch["held_out"],
-                 pa.array([len(words) for words in texts], pa.int64()),
-                 pa.array([len(words) - len(r) for words, (_, _, r) in zip(texts, read, strict=True)], pa.int64()),
-                 pa.array(known, pa.float64()), pa.array(logs, pa.float64()),
-                 pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                ["doc_id", "held_out", "n_tokens", "n_frequent", "frequent_logs", "class_logs", "rare"],
-            )
+
+        def read() -> Iterator[tuple[np.ndarray, tuple]]:
+            for batch, texts in _groups(batches):
+                ids, held_out = batch["doc_id"].to_pylist(), batch["held_out"].to_pylist()
+                for doc_id, out, words in zip(ids, held_out, texts, strict=True):
+                    places, classes, rare = vocabulary.read(words)
+                    logs = vocabulary.logs[places[places >= 0]].sum()
+                    counts = list(Counter(rare).items())
+                    yield classes, (doc_id, out, len(words), len(words) - len(rare), logs,
+                                    in_class[classes].sum(), counts)
+
+        for sequences, rows in _large_groups(read()):
+            *columns, class_weights, rare = zip(*rows, strict=True)
+            logs = log10_of_classes(network, sequences) - np.array(class_weights)
+            columns = [pa.array(c, k) for c, k in zip((*columns, logs, rare), kinds, strict=True)]
+            yield pa.record_batch(columns, names)
 
     read = docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), "text").mapInArrow(
         judge,
