@@ -44,6 +44,7 @@ HIDDEN = 16
 LANES = 256
 WINDOW = 16
 WARM_DOCUMENTS = 400
+WARM_STEPS = 300
 RATE = 0.004
 WORDS_AT_ONCE = 1_000_000
 TOKENS_AT_ONCE = 4_000_000  # enough to fill all lanes beside a long document
@@ -314,7 +315,9 @@ def trained(docs: DataFrame, frequent: list[tuple[bytes, int]]) -> np.ndarray:
     shared = spark.sparkContext.broadcast(frequent)
     network, vocabulary = ClassNetwork(), Vocabulary(frequent)
     sample = docs.select("text").limit(WARM_DOCUMENTS).toArrow().to_batches()
-    train(network, _classes(sample, vocabulary))
+    known = list(_classes(sample, vocabulary))
+    while known and network.steps < WARM_STEPS:
+        train(network, known)
     start = network.flat()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

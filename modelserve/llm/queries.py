@@ -84,7 +84,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: how the web archive stores it, read back from the archive."""
     files = web_archive.write_archives(read_table(spark, data_dir, "pages"))
     page_id = F.regexp_extract(F.get("metadata", F.lit(0))["header"], r"page-id: (-?\d+)", 1)
-    rows = web_archive.captures(files).select(
+    rows = web_archive.captures(files, with_payload=False).select(
         F.nullif(page_id, F.lit("")).cast("bigint").alias("page_id"),
         "response.payload_bytes",
         "response.payload_digest",

@@ -176,12 +176,20 @@ def read_records(files: DataFrame) -> DataFrame:
             if rows:
                 yield batch_of(rows)
 
-    return files.select("file").repartition("file").mapInArrow(read, RECORD)
+    # A stated number of partitions keeps files apart that are small to list but long to read.
+    return files.select("file").repartition(max(1, files.count()), "file").mapInArrow(read, RECORD)
 
 
-def captures(files: DataFrame) -> DataFrame:
-    """One nested row per capture: ``response`` with its ``requests`` and ``metadata``."""
-    records = stored(read_records(files), "archive-records")
+def captures(files: DataFrame, with_payload: bool = True) -> DataFrame:
+    """One nested row per capture: ``response`` with its ``requests`` and ``metadata``.
+
+    Every payload is read and checked against its digest.  Without ``with_payload`` it
+    is left out of the rows and never stored or shuffled.
+    """
+    records = read_records(files)
+    if not with_payload:
+        records = records.withColumn("payload", F.lit(None).cast("binary"))
+    records = stored(records, "archive-records")
 
     def beside(kind: str, name: str) -> DataFrame:
         return (
