@@ -20,7 +20,7 @@ def strip_space(col: Column) -> Column:
 
 
 def _digits_to_int(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def version_from_path(path: Column) -> Column:

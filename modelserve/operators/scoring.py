@@ -20,7 +20,7 @@ folded to one weight vector.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,7 +190,7 @@ def _model_arrays(row) -> dict:
 
 
 def _arrow_score_column(served: DataFrame) -> Column | None:
-    """A pandas UDF scoring (model_key, r, g, b), or None when the models are
+    """An Arrow UDF scoring (model_key, r, g, b), or None when the models are
     too large to ship to every executor."""
     spark = served.sparkSession
     ok = served.where(F.col("model_status") == "ok")
@@ -223,25 +223,24 @@ def _arrow_score_column(served: DataFrame) -> Column | None:
             out[start : start + step] = m["intercept"] + k @ m["coefficients"]
         return out
 
-    @F.pandas_udf("double")
-    def score_rows(key: pd.Series, ok: pd.Series, r: pd.Series, g: pd.Series, b: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score_rows(key: pa.Array, ok: pa.Array, r: pa.Array, g: pa.Array, b: pa.Array) -> pa.Array:
         models = shared.value
         cols = {
-            "r": r.to_numpy(dtype=np.float64, na_value=np.nan),
-            "g": g.to_numpy(dtype=np.float64, na_value=np.nan),
-            "b": b.to_numpy(dtype=np.float64, na_value=np.nan),
+            name: column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+            for name, column in (("r", r), ("g", g), ("b", b))
         }
         out = np.full(len(key), np.nan)
-        wanted = ok.to_numpy(dtype=bool, na_value=False)
+        wanted = ok.to_numpy(zero_copy_only=False)
         if wanted.any():
             where = np.flatnonzero(wanted)
-            keys = key.to_numpy(dtype=np.int64)[where]
+            keys = key.to_numpy()[where]
             for k in np.unique(keys):
                 pos = where[keys == k]
                 m = models[int(k)]
                 x = np.column_stack([cols[c][pos] for c in m["columns"]])
                 out[pos] = kernel_scores(m, x)
-        return pd.Series(out).where(wanted, None)
+        return pa.array(out, mask=~wanted)  # a score that is not a number stays one
 
     key = F.xxhash64(F.col("app"), F.col("version"))
     ok_rows = F.coalesce(F.col("status") == "ok", F.lit(False))

@@ -79,8 +79,9 @@ def fold_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once per version of its app announced by its arrival."""
-    s = Serving(spark, data_dir)
-    return s.attached.select(*scoring.TAGGED_COLUMNS)
+    t = Tables(spark, data_dir)
+    versions = registry.active_versions(t.model_announcements)
+    return registry.fan_out_versions(t.pixel_events, versions).select(*scoring.TAGGED_COLUMNS)
 
 
 def attach_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +307,7 @@ def route_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = records.route_by_version(Serving(spark, data_dir).classified)
     out = f"{run_folder(spark, 'route_by_version')}/routes"
     records.write_routes(routed, out)
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(routed.schema).parquet(out)
     return stored.select("route", "app", "model_id", "event_id", "r", "g", "prediction")
 
 

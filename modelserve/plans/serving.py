@@ -14,24 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelserve.config import checkpoint_root, run_folder
 from modelserve.operators import accuracy, registry, scoring
 from modelserve.sources.pmml import stored_models
-from modelserve.sources.tables import Tables, table_path
-
-
-_SERVED: dict[tuple, DataFrame] = {}
-_COUNTED: dict[tuple, DataFrame] = {}
-
-
-def _stored_state(spark: SparkSession, path: str) -> tuple:
-    """(total size, latest modification time) of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    files = fs.listFiles(hpath, True)
-    latest = 0
-    while files.hasNext():
-        latest = max(latest, files.next().getModificationTime())
-    return summary.getLength(), summary.getFileCount(), latest
+from modelserve.sources.tables import Tables
 
 
 COUNTED_COLUMNS = [
@@ -57,22 +40,10 @@ class Serving:
 
     @cached_property
     def served(self) -> DataFrame:
-        """Registry joined to the model table, written once to the
-        checkpoint folder so that the documents are parsed only once.
-
-        Within a session the stored table is reused until the stored
-        announcements or documents change (by file size and time).
-        """
+        """Registry joined to the model table, written once per job to the
+        checkpoint folder so that the documents are parsed only once."""
         checkpoint_root(self.spark)
-        key = (
-            self.spark.sparkContext.applicationId,
-            self.tables.data_dir,
-            _stored_state(self.spark, table_path(self.tables.data_dir, "model_announcements")),
-            _stored_state(self.spark, table_path(self.tables.data_dir, "model_documents")),
-        )
-        if key not in _SERVED:
-            _SERVED[key] = scoring.served_versions(self.registry, self.models).checkpoint(eager=True)
-        return _SERVED[key]
+        return scoring.served_versions(self.registry, self.models).checkpoint(eager=True)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -104,24 +75,11 @@ class Serving:
 
         Running accuracy reads its input twice (rows and per-bucket totals);
         reading a stored table keeps scoring from running twice and cuts the
-        lineage, so a lost executor never re-scores.  Within a session the
-        stored rows are reused while the events, announcements and model
-        documents are unchanged.
+        lineage, so a lost executor never re-scores.
         """
-        key = (
-            self.spark.sparkContext.applicationId,
-            self.tables.data_dir,
-            self.method,
-            *(
-                _stored_state(self.spark, table_path(self.tables.data_dir, name))
-                for name in ("pixel_events", "model_announcements", "model_documents")
-            ),
-        )
-        if key not in _COUNTED:
-            path = f"{run_folder(self.spark, 'counted')}/rows"
-            self.counted.select(*COUNTED_COLUMNS).write.mode("overwrite").parquet(path)
-            _COUNTED[key] = self.spark.read.parquet(path)
-        return _COUNTED[key]
+        path = f"{run_folder(self.spark, 'counted')}/rows"
+        self.counted.select(*COUNTED_COLUMNS).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def running(self, extra_columns: list[str] | None = None) -> DataFrame:
         table = self.counted_table

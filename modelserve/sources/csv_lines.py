@@ -13,20 +13,19 @@ three fields) or ``bad_value`` (a field is not a 32-bit integer).
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelserve.operators.joins import join_small
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a line: one trailing CR removed, split at commas, trailing
     empty fields dropped."""
-    body = F.regexp_replace(F.regexp_replace(line, "\r$", ""), ",+$", "")
+    body = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), ",+$", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
@@ -142,8 +141,8 @@ def to_events(lines: DataFrame, lenient: bool = False) -> DataFrame:
 
 
 def app_of_upload(file_path: Column) -> Column:
-    """The folder name after ``/uploads/``."""
-    return F.regexp_extract(file_path, r"^/uploads/([^/]+)/", 1)
+    """The folder name after ``/uploads/``, also in a path with a scheme or a root."""
+    return F.regexp_extract(file_path, r"/uploads/([^/]+)/", 1)
 
 
 def ingest_event_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,28 +162,22 @@ def ingest_event_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "", 1) if path.startswith("file:") else path
-    if "://" in local:
-        return True
-    return os.path.exists(os.path.join(local, "_SUCCESS"))
-
-
 def merge_new_rows(new: DataFrame, table_path: str, keys: list[str]) -> DataFrame:
     """Append to the Parquet table at ``table_path`` the rows of ``new`` whose
-    keys it does not hold yet, so that a rerun adds nothing; returns the table."""
-    spark = new.sparkSession
-    if _exists(table_path):
-        try:
-            stored = spark.read.parquet(table_path)
-        except Exception:
-            stored = None
-        if stored is not None:
-            new = new.join(stored.select(*keys), keys, "left_anti")
-            new.write.mode("append").parquet(table_path)
-            return spark.read.parquet(table_path)
-    new.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    keys it does not hold yet, so that a rerun adds nothing; returns the table.
+
+    Nothing stored is ever overwritten, and only a missing path counts as a new
+    table: any other error on reading is raised."""
+    reader = new.sparkSession.read.schema(new.schema)
+    try:
+        stored = reader.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        new = new.join(stored.select(*keys), keys, "left_anti").select(*new.columns)
+    new.write.mode("append").parquet(table_path)
+    return reader.parquet(table_path)
 
 
 def write_ingest(lines: DataFrame, events_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

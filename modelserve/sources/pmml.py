@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelserve.config import checkpoint_root
 from modelserve.operators.joins import spread
 
 # The part of a PMML 4.2 document that describes a support vector regression.
@@ -244,46 +245,7 @@ def folded_weights(support_vectors: Column, coefficients: Column, input_fields:
     return F.transform(F.sequence(F.lit(1), F.size(input_fields)), weight)
 
 
-_STORED_MODELS: dict[tuple, DataFrame] = {}
-
-
-def _files_state(documents: DataFrame) -> tuple | None:
-    """(path, size, modification time) of each file behind ``documents``, or
-    None when it is not a plain file scan."""
-    spark = documents.sparkSession
-    try:
-        files = documents.inputFiles()
-    except Exception:
-        return None
-    if not files:
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    state = []
-    for f in sorted(files):
-        hpath = jvm.org.apache.hadoop.fs.Path(f)
-        status = hpath.getFileSystem(conf).getFileStatus(hpath)
-        state.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(state)
-
-
 def stored_models(documents: DataFrame) -> DataFrame:
-    """The model table of ``documents``, parsed once and kept as a checkpoint.
-
-    Within a session the stored table is reused for as long as the document
-    files are unchanged (same paths, sizes and times); a new or changed file
-    makes it parse again.
-    """
-    spark = documents.sparkSession
-    state = _files_state(documents)
-    key = (spark.sparkContext.applicationId, state)
-    if state is None or key not in _STORED_MODELS:
-        if spark.sparkContext.getCheckpointDir() is None:
-            from modelserve.config import checkpoint_root
-
-            checkpoint_root(spark)
-        table = load_models(documents).checkpoint(eager=True)
-        if state is None:
-            return table
-        _STORED_MODELS[key] = table
-    return _STORED_MODELS[key]
+    """The model table of ``documents``, parsed once and kept as a checkpoint."""
+    checkpoint_root(documents.sparkSession)
+    return load_models(documents).checkpoint(eager=True)

@@ -1,5 +1,6 @@
 import pytest
 
+from modelserve.sources.csv_lines import merge_new_rows, split_fields
 from modelserve.sources import csv_lines
 from modelserve.sources.tables import EVENT_CSV_LINES
 
@@ -91,3 +92,19 @@ def test_read_uploaded_files(spark, tmp_path):
         (2, 1, 2, 1), (2, 6, 5, 1), (3, 3, 4, -1), (4, 8, 7, -1)
     ]
     assert [r.reason for r in rejected.collect()] == ["field_count"]
+
+
+def test_stored_rows_survive_a_second_ingest_without_success_markers(spark, tmp_path):
+    table = str(tmp_path / "events")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for key in (1, 2, 2):
+            merge_new_rows(spark.createDataFrame([(key,)], "k int"), table, ["k"])
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert sorted(row.k for row in spark.read.parquet(table).collect()) == [1, 2]
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("1,2,3\r\r",)], "line string")
+    assert lines.select(split_fields(lines.line)).first()[0] == ["1", "2", "3\r"]
