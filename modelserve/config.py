@@ -24,10 +24,9 @@ DEFAULT_BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES_KEY = "modelserve.broadcast.maxBytes"
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Models whose support vectors hold more values than this are scored with the
-# JVM expression form instead of being shipped to Python workers.
-ARROW_MODEL_MAX_VALUES_KEY = "modelserve.arrow.maxModelValues"
-DEFAULT_ARROW_MODEL_MAX_VALUES = 4_000_000
+# Model parameters travel to Python workers in shares of about so many numbers.
+MODEL_SHARE_VALUES_KEY = "modelserve.broadcast.modelValues"
+DEFAULT_MODEL_SHARE_VALUES = 4_000_000
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
@@ -38,8 +37,8 @@ def broadcast_max_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_BYTES_KEY, str(DEFAULT_BROADCAST_MAX_BYTES)))
 
 
-def arrow_model_max_values(spark: SparkSession) -> int:
-    return int(spark.conf.get(ARROW_MODEL_MAX_VALUES_KEY, str(DEFAULT_ARROW_MODEL_MAX_VALUES)))
+def model_share_values(spark: SparkSession) -> int:
+    return int(spark.conf.get(MODEL_SHARE_VALUES_KEY, str(DEFAULT_MODEL_SHARE_VALUES)))
 
 
 def _is_local(spark: SparkSession) -> bool:

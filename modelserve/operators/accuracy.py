@@ -5,18 +5,24 @@ each count.  A hit is a row whose label equals the prediction.
 
 Running accuracy is a cumulative count per model ordered by
 ``(received_at, event_id)``.  A plain window partitioned by model would send
-all of a model's rows - possibly a third of the traffic - to one task, so it
-is computed in two levels: running counts inside ``(model_id, time bucket)``
-partitions, plus the totals of the model's earlier buckets, taken from a
-small per-bucket aggregate.  Copies of one event are interchangeable and are
-counted as weighted chunks, so a hot block of copies is split as well.
+all of a model's rows - possibly a third of the traffic - to one task.
+Instead the rows are range-partitioned once in that order, counted up inside
+each partition and stored; the totals of a model's earlier partitions, a
+table with at most one row per model and partition, are added back.  Neither
+a burst of traffic nor a block of copies of one event has to fit one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from modelserve.config import run_folder
 from modelserve.operators.joins import join_small
 from modelserve.operators.scoring import is_hit
 
@@ -25,7 +31,7 @@ RUNNING_COLUMNS = [
     "successes", "events", "accuracy",
 ]
 
-DEFAULT_BUCKET_SECONDS = 3600
+ARRIVAL_ORDER = ("received_at", "event_id")
 
 
 def counted_rows(classified: DataFrame) -> DataFrame:
@@ -34,109 +40,85 @@ def counted_rows(classified: DataFrame) -> DataFrame:
     return rows.withColumn("hit", is_hit(F.col("label"), F.col("prediction")).cast("long"))
 
 
-def choose_bucket_seconds(counted: DataFrame, rows_per_bucket: int = 1_000_000) -> int:
-    """A bucket width that keeps a (model, bucket) group near ``rows_per_bucket``
-    rows even if one model held all rows, assuming traffic spread over time."""
-    stats = counted.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_seconds("received_at")).alias("lo"),
-        F.max(F.unix_seconds("received_at")).alias("hi"),
-    ).first()
-    if not stats["n"]:
-        return DEFAULT_BUCKET_SECONDS
-    span = max(1, stats["hi"] - stats["lo"] + 1)
-    width = span * rows_per_bucket // stats["n"]
-    return int(min(max(width, 60), span))
-
-
-def time_bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-
-
-# A block of identical rows is split into at most this many chunks, so that
-# no task has to expand more than its share of a hot block.
-COPY_CHUNKS = 64
+def _count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each model's running ``_events`` and ``_hits`` to one partition's
+    rows, which come sorted by model; only the last counts are carried over."""
+    model, events, hits = None, 0, 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        models = batch.column("model_id")
+        codes = models.dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)
+        hit = batch.column("hit").to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
+        total = np.cumsum(hit)
+        run_events = np.arange(1, n + 1) - starts[run]
+        run_hits = total - (total - hit)[starts][run]
+        if models[0].as_py() == model:
+            run_events[run == 0] += events
+            run_hits[run == 0] += hits
+        model, events, hits = models[n - 1].as_py(), run_events[-1], run_hits[-1]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(run_events, pa.int64()), pa.array(run_hits, pa.int64())],
+            names=[*batch.schema.names, "_events", "_hits"],
+        )
 
 
 def running_accuracy(
     counted: DataFrame,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     offsets: DataFrame | None = None,
     extra_columns: list[str] | None = None,
-    copy_chunks: int = COPY_CHUNKS,
+    order: tuple[str, ...] = ARRIVAL_ORDER,
+    folder: str | None = None,
 ) -> DataFrame:
     """One row per counted row with the model's running successes and events.
 
-    ``offsets`` (model_id, successes, events) optionally gives counts carried
-    in from earlier input, as a stream does between batches.
-
-    Identical rows (copies of one event) are interchangeable, so they are
-    first collapsed, with map-side aggregation, into at most ``copy_chunks``
-    weighted chunks per block; a block of copies holding a large share of the
-    input never lands in one task.  The chunks are shuffled once by
-    (model_id, time bucket) for running counts inside each bucket; the
-    bucket totals come from a partial aggregate of the same chunks, and the
-    totals of earlier buckets (one row per model and bucket) are joined back.
-    Finally the chunks are spread over the cluster and expanded back to one
-    row per counted row.
+    ``order`` names the columns that order a model's rows; rows equal in them
+    are copies and may take their counts in either order.  ``offsets``
+    (model_id, successes, events) optionally gives counts carried in from
+    earlier input, as a stream does between batches.  The sorted rows are
+    written to ``folder``, by default a new one below the checkpoint folder.
+
+    ``counted`` is read twice, first to sample the range bounds, so a caller
+    whose rows are costly to compute stores them before.
     """
-    extra = [c for c in (extra_columns or []) if c not in RUNNING_COLUMNS]
-    row_key = ["model_id", "received_at", "event_id", "label", "prediction", "hit", *extra]
-    chunks = (
-        counted.select(*row_key, F.floor(F.rand(17) * copy_chunks).cast("int").alias("_chunk"))
-        .groupBy(*row_key, "_chunk")
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .withColumn("_bucket", time_bucket(F.col("received_at"), bucket_seconds))
-    )
-    within = Window.partitionBy("model_id", "_bucket").orderBy("received_at", "event_id", "_chunk", "label", "prediction").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = chunks.select(
-        *row_key, "_chunk", "_k", "_bucket",
-        (F.sum(F.col("_k") * F.col("hit")).over(within) - F.col("_k") * F.col("hit")).alias("_l_hits"),
-        (F.sum("_k").over(within) - F.col("_k")).alias("_l_events"),
-    )
-    per_bucket = chunks.groupBy("model_id", "_bucket").agg(
-        F.sum("_k").alias("_b_events"), F.sum(F.col("_k") * F.col("hit")).alias("_b_hits")
-    )
-    earlier = Window.partitionBy("model_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    bucket_offsets = per_bucket.select(
-        "model_id",
-        "_bucket",
-        F.coalesce(F.sum("_b_events").over(earlier), F.lit(0)).alias("_off_events"),
-        F.coalesce(F.sum("_b_hits").over(earlier), F.lit(0)).alias("_off_hits"),
+    spark = counted.sparkSession
+    extra = [c for c in (extra_columns or []) if c not in (*RUNNING_COLUMNS, *order)]
+    columns = ["model_id", *order, "label", "prediction", "hit", *extra]
+    keys = ["model_id", *order, "label", "prediction", "_salt"]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The salt lets a large block of copies span partitions.
+    ranged = (
+        counted.select(*columns, F.rand(17).alias("_salt"))
+        .repartitionByRange(partitions, *keys)
+        .sortWithinPartitions(*keys)
+        .select(*columns, F.spark_partition_id().alias("_part"))
+    )
+    schema = T.StructType([*ranged.schema, T.StructField("_events", T.LongType()), T.StructField("_hits", T.LongType())])
+    folder = folder or f"{run_folder(spark, 'running')}/rows"
+    ranged.mapInArrow(_count_up, schema).write.mode("overwrite").parquet(folder)
+    rows = spark.read.schema(schema).parquet(folder)
+
+    totals = rows.groupBy("model_id", "_part").agg(F.max("_events").alias("_e"), F.max("_hits").alias("_h"))
+    earlier = Window.partitionBy("model_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        "model_id", "_part",
+        F.coalesce(F.sum("_e").over(earlier), F.lit(0)).alias("_before_events"),
+        F.coalesce(F.sum("_h").over(earlier), F.lit(0)).alias("_before_hits"),
     )
     if offsets is not None:
-        carried = offsets.select(
-            "model_id",
-            F.col("events").alias("_c_events"),
-            F.col("successes").alias("_c_hits"),
+        carried = offsets.select("model_id", F.col("events").alias("_c_events"), F.col("successes").alias("_c_hits"))
+        before = before.join(carried, "model_id", "left").select(
+            "model_id", "_part",
+            (F.col("_before_events") + F.coalesce("_c_events", F.lit(0))).alias("_before_events"),
+            (F.col("_before_hits") + F.coalesce("_c_hits", F.lit(0))).alias("_before_hits"),
         )
-        bucket_offsets = (
-            bucket_offsets.join(carried, "model_id", "left")
-            .withColumn("_off_events", F.col("_off_events") + F.coalesce("_c_events", F.lit(0)))
-            .withColumn("_off_hits", F.col("_off_hits") + F.coalesce("_c_hits", F.lit(0)))
-            .drop("_c_events", "_c_hits")
-        )
-    # The offsets are derived mid-plan; their size is measured at run time by
-    # adaptive execution, which broadcasts them when small.  Otherwise only
-    # they are shuffled, since ``local`` is already partitioned by the keys.
-    joined = local.join(bucket_offsets, ["model_id", "_bucket"], "inner")
-    starts = joined.select(
-        *row_key, "_k",
-        (F.col("_l_events") + F.col("_off_events")).alias("_start_events"),
-        (F.col("_l_hits") + F.col("_off_hits")).alias("_start_hits"),
-    )
-    spread_chunks = starts.repartition("model_id", "event_id", "_start_events")
-    expanded = spread_chunks.select(
-        *row_key, "_start_events", "_start_hits", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias("_i")
-    )
-    successes = (F.col("_start_hits") + F.col("_i") * F.col("hit")).cast("long")
-    events = (F.col("_start_events") + F.col("_i")).cast("long")
-    return expanded.select(
-        "model_id", "event_id", "received_at", "label", "prediction",
+    successes = (F.col("_hits") + F.col("_before_hits")).cast("long")
+    events = (F.col("_events") + F.col("_before_events")).cast("long")
+    return join_small(rows, before, ["model_id", "_part"]).select(
+        "model_id", *order, "label", "prediction",
         successes.alias("successes"),
         events.alias("events"),
         (successes / events).alias("accuracy"),

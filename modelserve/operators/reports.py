@@ -89,33 +89,39 @@ def version_agreement(classified: DataFrame) -> DataFrame:
     )
 
 
-def champion_challenger(classified: DataFrame) -> DataFrame:
-    """Each app's highest scoring version against the next highest, on the
-    labelled events both classified."""
-    versions = classified.select("app", "version").distinct()
+def newest_two_versions(attached: DataFrame) -> DataFrame:
+    """Per app with at least two versions that can score some event, the
+    highest (challenger) and the next highest (champion)."""
+    versions = attached.where(F.col("status") == "ok").select("app", "version").distinct()
     order = Window.partitionBy("app").orderBy(F.col("version").desc())
-    top2 = (
+    return (
         versions.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= 2)
         .groupBy("app")
         .agg(
-            F.max("version").alias("challenger_version"),
             F.min("version").alias("champion_version"),
+            F.max("version").alias("challenger_version"),
             F.count(F.lit(1)).alias("_n"),
         )
         .where(F.col("_n") == 2)
         .drop("_n")
     )
+
+
+def of_versions(attached: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Attached rows of the two versions that ``pairs`` names for their app."""
+    wanted = pairs.select("app", F.explode(F.array("champion_version", "challenger_version")).alias("version"))
+    return join_small(attached, wanted, ["app", "version"], "left_semi")
+
+
+def champion_challenger(classified: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each app's challenger against its champion, on the labelled events both
+    classified.  ``pairs``, of :func:`newest_two_versions`, is read several
+    times, so callers store it first."""
     rows = classified.where(F.col("label").isNotNull()).select(
         "app", "version", "event_id", is_hit(F.col("label"), F.col("prediction")).alias("hit")
     )
-    pick = top2.select(F.col("app").alias("_c_app"), "champion_version", "challenger_version")
-    cond = (F.col("app") == F.col("_c_app")) & (
-        (F.col("version") == F.col("champion_version")) | (F.col("version") == F.col("challenger_version"))
-    )
-    # ``pick`` has at most one row per app but is derived from the scored
-    # rows; adaptive execution measures it at run time and broadcasts it.
-    both = rows.join(pick, cond, "inner")
+    both = join_small(rows, pairs, "app")
     per_event = both.groupBy("app", "champion_version", "challenger_version", "event_id").agg(
         F.max(F.when(F.col("version") == F.col("champion_version"), F.col("hit").cast("int"))).alias("champ"),
         F.max(F.when(F.col("version") == F.col("challenger_version"), F.col("hit").cast("int"))).alias("chall"),
@@ -125,7 +131,7 @@ def champion_challenger(classified: DataFrame) -> DataFrame:
         F.sum("champ").cast("long").alias("champion_successes"),
         F.sum("chall").cast("long").alias("challenger_successes"),
     )
-    result = top2.join(totals, ["app", "champion_version", "challenger_version"], "left")
+    result = pairs.join(totals, ["app", "champion_version", "challenger_version"], "left")
     events = F.coalesce("events", F.lit(0)).cast("long")
     return result.select(
         "app", "champion_version", "challenger_version",

@@ -11,20 +11,23 @@ broadcast join.  Statuses, in order of precedence:
 * ``ok``          - the event is scored.
 
 Scores are computed either by JVM expressions (:mod:`modelserve.functions.kernels`)
-or, for speed, by a vectorised Arrow UDF that receives only a model key and
-the three feature columns; the model parameters travel once per executor as a
-broadcast variable whose size is checked first.  Linear models are always
-folded to one weight vector.
+or, for speed, by a vectorised Arrow UDF that receives only a model id and
+the three feature columns; the model parameters travel once per executor as
+broadcast variables of a bounded size, as many as the models need.  Linear
+models are always folded to one weight vector.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelserve.config import arrow_model_max_values
+from modelserve.config import model_share_values
 from modelserve.functions.kernels import folded_linear_score, kernel_score
 from modelserve.operators.joins import fits_broadcast, join_small, spread
 from modelserve.sources.pmml import folded_weights
@@ -108,12 +111,14 @@ def _with_params(attached: DataFrame, served: DataFrame) -> DataFrame:
     return joined.drop("_p_model_id")
 
 
-def _attach(events: DataFrame, served: DataFrame, condition_on_time: bool) -> DataFrame:
+def _attach(
+    events: DataFrame, served: DataFrame, condition_on_time: bool, keep: tuple[str, ...] = ()
+) -> DataFrame:
     versions = served.select(F.col("app").alias("_v_app"), *_VERSION_COLUMNS)
     cond = F.col("app") == F.col("_v_app")
     if condition_on_time:
         cond = cond & (F.col("active_from") <= F.col("received_at"))
-    joined = join_small(spread(events.select(*EVENT_COLUMNS)), versions, cond, "inner")
+    joined = join_small(spread(events.select(*EVENT_COLUMNS, *keep)), versions, cond, "inner")
     has_null_input = F.exists("input_fields", lambda f: feature_value(f).isNull())
     status = (
         F.when(F.col("model_status") != "ok", F.col("model_status"))
@@ -134,10 +139,11 @@ def attach_models(events: DataFrame, served: DataFrame) -> DataFrame:
     return _attach(events, served, condition_on_time=True)
 
 
-def attach_all_versions(events: DataFrame, served: DataFrame) -> DataFrame:
+def attach_all_versions(events: DataFrame, served: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Like :func:`attach_models` but every version of the app, whatever its
-    announcement time: the offline evaluation of an event history."""
-    return _attach(events, served, condition_on_time=False)
+    announcement time: the offline evaluation of an event history.  ``keep``
+    names further event columns to carry along."""
+    return _attach(events, served, condition_on_time=False, keep=keep)
 
 
 def attached_view(attached: DataFrame) -> DataFrame:
@@ -189,22 +195,30 @@ def _model_arrays(row) -> dict:
     }
 
 
-def _arrow_score_column(served: DataFrame) -> Column | None:
-    """An Arrow UDF scoring (model_key, r, g, b), or None when the models are
-    too large to ship to every executor."""
+def share_models(served: DataFrame) -> list[Broadcast]:
+    """The parameters of all models that can score, by model id, in broadcast
+    variables of about ``modelserve.broadcast.modelValues`` numbers each.
+
+    The CRC-32 of a model's id tells its share.  Shares are collected one
+    after the other, and a Python worker loads only those its rows ask for.
+    """
     spark = served.sparkSession
     ok = served.where(F.col("model_status") == "ok")
-    limit = arrow_model_max_values(spark)
-    size = ok.select(
+    values = ok.select(
         F.sum(F.size("support_vectors") * F.greatest(F.size("input_fields"), F.lit(1))).alias("n")
     ).first()["n"] or 0
-    if size > limit:
-        return None
-    rows = ok.select(F.xxhash64("app", "version").alias("model_key"), *_MODEL_PARAMS).collect()
-    params = {r["model_key"]: _model_arrays(r) for r in rows}
-    if len(params) != len(rows):
-        return None
-    shared = spark.sparkContext.broadcast(params)
+    shares = values // model_share_values(spark) + 1
+    share = F.crc32(F.col("model_id").cast("binary")) % F.lit(shares)
+    return [
+        spark.sparkContext.broadcast(
+            {r["model_id"]: _model_arrays(r) for r in ok.where(share == i).select("model_id", *_MODEL_PARAMS).collect()}
+        )
+        for i in range(shares)
+    ]
+
+
+def _arrow_score(shares: list[Broadcast]) -> Column:
+    """Scores by an Arrow UDF of (model_id, is ok, r, g, b)."""
 
     def kernel_scores(m: dict, x: np.ndarray) -> np.ndarray:
         if m["kernel"] == "linear" and m["weights"] is not None:
@@ -224,44 +238,45 @@ def _arrow_score_column(served: DataFrame) -> Column | None:
         return out
 
     @F.arrow_udf("double")
-    def score_rows(key: pa.Array, ok: pa.Array, r: pa.Array, g: pa.Array, b: pa.Array) -> pa.Array:
-        models = shared.value
+    def score_rows(model_id: pa.Array, ok: pa.Array, r: pa.Array, g: pa.Array, b: pa.Array) -> pa.Array:
         cols = {
             name: column.cast(pa.float64()).to_numpy(zero_copy_only=False)
             for name, column in (("r", r), ("g", g), ("b", b))
         }
-        out = np.full(len(key), np.nan)
+        out = np.full(len(model_id), np.nan)
         wanted = ok.to_numpy(zero_copy_only=False)
         if wanted.any():
             where = np.flatnonzero(wanted)
-            keys = key.to_numpy()[where]
-            for k in np.unique(keys):
-                pos = where[keys == k]
-                m = models[int(k)]
+            ids = model_id.take(pa.array(where)).dictionary_encode()
+            codes = ids.indices.to_numpy()
+            for code, name in enumerate(ids.dictionary.to_pylist()):
+                pos = where[codes == code]
+                m = shares[zlib.crc32(name.encode()) % len(shares)].value[name]
                 x = np.column_stack([cols[c][pos] for c in m["columns"]])
                 out[pos] = kernel_scores(m, x)
         return pa.array(out, mask=~wanted)  # a score that is not a number stays one
 
-    key = F.xxhash64(F.col("app"), F.col("version"))
     ok_rows = F.coalesce(F.col("status") == "ok", F.lit(False))
-    return score_rows(key, ok_rows, F.col("r"), F.col("g"), F.col("b"))
+    return score_rows(F.col("model_id"), ok_rows, F.col("r"), F.col("g"), F.col("b"))
 
 
-def score_attached(attached: DataFrame, served: DataFrame, method: str = "arrow") -> DataFrame:
+def score_attached(
+    attached: DataFrame,
+    served: DataFrame,
+    method: str = "arrow",
+    shares: list[Broadcast] | None = None,
+) -> DataFrame:
     """Add ``score`` (NULL unless status is ok) and ``scaled_score``.
 
     ``method`` is 'arrow' (vectorised, the default) or 'expression' (JVM
-    only).  The Arrow form falls back to expressions when the models exceed
-    ``modelserve.arrow.maxModelValues``.
+    only).  A caller that scores again and again gives the ``shares`` of
+    :func:`share_models` and destroys them after use.
     """
-    column = None
     if method == "arrow":
-        column = _arrow_score_column(served)
-    if column is None:
+        scored = attached.withColumn("score", _arrow_score(shares or share_models(served)))
+    else:
         scored = _with_params(attached, served).withColumn("score", _expression_score())
         scored = scored.drop(*_SCORING_PARAMS)
-    else:
-        scored = attached.withColumn("score", column)
     scaled = F.when(
         F.col("output_scale").isNotNull() & F.col("output_offset").isNotNull(),
         F.col("score") * F.col("output_scale") + F.col("output_offset"),
@@ -306,3 +321,22 @@ def evaluate_with(attached: DataFrame, served: DataFrame, fn, name: str = "resul
         *[F.col(c) for c in _MODEL_PARAMS if c != "weights"],
     )
     return rows.withColumn(name, fn(event, model)).drop(*_SCORING_PARAMS)
+
+
+def green_red_score(event: Column, model: Column) -> Column:
+    """An evaluation for :func:`evaluate_with`: the score of a model with two
+    inputs when given (g, r) in this order, whatever its fields are called.
+    NULL without a valid model of two inputs or without g or r."""
+    features = F.array(event["g"].cast("double"), event["r"].cast("double"))
+    score = kernel_score(
+        features,
+        model["kernel"],
+        model["support_vectors"],
+        model["coefficients"],
+        model["intercept"],
+        model["gamma"],
+        model["coef0"],
+        model["degree"],
+    )
+    usable = (F.size(model["input_fields"]) == 2) & event["g"].isNotNull() & event["r"].isNotNull()
+    return F.when(usable & model["support_vectors"].isNotNull(), score)

@@ -99,6 +99,13 @@ def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Serving(spark, data_dir).scored.select(*scoring.SCORE_COLUMNS)
 
 
+def evaluate_with(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's own evaluation per tagged event: models given green and red by position."""
+    s = Serving(spark, data_dir)
+    rows = scoring.evaluate_with(s.attached, s.served, scoring.green_red_score)
+    return rows.select("event_id", "model_id", "result")
+
+
 def _score_kernel(spark: SparkSession, data_dir: str, kernel: str) -> DataFrame:
     s = Serving(spark, data_dir)
     served = s.served.where((F.col("model_status") == "ok") & (F.col("kernel") == kernel))
@@ -159,7 +166,7 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy after each counted event."""
-    return Serving(spark, data_dir).running()
+    return Serving(spark, data_dir).running().select(*accuracy.RUNNING_COLUMNS)
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +231,10 @@ def version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's newest scoring version against the one before it."""
-    return reports.champion_challenger(Serving(spark, data_dir).classified)
+    s = Serving(spark, data_dir)
+    pairs = reports.newest_two_versions(s.attached).checkpoint()
+    attached = reports.of_versions(s.attached, pairs)
+    return reports.champion_challenger(scoring.classify(scoring.score_attached(attached, s.served)), pairs)
 
 
 def daily_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +365,12 @@ def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("file_path", "line_no", "app", "g", "r", "label")
 
 
+def ingest_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest uploaded lines and serve them; returns each model's running accuracy over them."""
+    lines = Tables(spark, data_dir).event_csv_lines
+    return serve.serve_uploads(lines, Serving(spark, data_dir).served, run_folder(spark, "ingest_then_serve"))
+
+
 def bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded lines that cannot become events, with the reason."""
     _, rejected = csv_lines.ingest_event_csv(Tables(spark, data_dir).event_csv_lines)

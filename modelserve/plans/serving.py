@@ -73,15 +73,13 @@ class Serving:
     def counted_table(self) -> DataFrame:
         """The counted rows, written once to the checkpoint folder.
 
-        Running accuracy reads its input twice (rows and per-bucket totals);
-        reading a stored table keeps scoring from running twice and cuts the
-        lineage, so a lost executor never re-scores.
+        Running accuracy reads its input twice (to sample range bounds, then
+        to sort); reading a stored table keeps scoring from running twice and
+        cuts the lineage, so a lost executor never re-scores.
         """
         path = f"{run_folder(self.spark, 'counted')}/rows"
         self.counted.select(*COUNTED_COLUMNS).write.parquet(path)
         return self.spark.read.parquet(path)
 
     def running(self, extra_columns: list[str] | None = None) -> DataFrame:
-        table = self.counted_table
-        width = accuracy.choose_bucket_seconds(table)
-        return accuracy.running_accuracy(table, width, extra_columns=extra_columns)
+        return accuracy.running_accuracy(self.counted_table, extra_columns=extra_columns)

@@ -21,6 +21,8 @@ and batches arrive in ``received_at`` order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,8 +103,9 @@ def _read_state(spark: SparkSession, folder: str, before: int, schema: T.StructT
 class ServingStream:
     """The serving stream of one job folder.
 
-    ``documents`` is the model store (path, content, modified_at) and is
-    re-read by every batch; ``targets`` (accuracy_targets) feeds the
+    ``documents`` reads the model store (path, content, modified_at); every
+    batch calls it anew, so it sees files stored while the stream runs.
+    ``targets`` (accuracy_targets) feeds the
     latest-version error report; ``lateness_seconds`` bounds how late an event
     may arrive and still count in the daily figures.
     """
@@ -111,12 +114,11 @@ class ServingStream:
         self,
         spark: SparkSession,
         job_dir: str,
-        documents: DataFrame,
+        documents: Callable[[], DataFrame],
         targets: DataFrame | None = None,
         outputs: frozenset[str] = ALL_OUTPUTS,
         method: str = "arrow",
         lateness_seconds: int = 2 * 86400,
-        bucket_seconds: int | None = None,
     ):
         checkpoint_root(spark)
         self.spark = spark
@@ -126,7 +128,6 @@ class ServingStream:
         self.outputs = outputs
         self.method = method
         self.lateness_seconds = lateness_seconds
-        self.bucket_seconds = bucket_seconds
         # State folders written by this instance, by state name.
         self._state_written: dict[str, set[int]] = {}
 
@@ -159,12 +160,17 @@ class ServingStream:
         )
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def run(self, announcements: DataFrame, events: DataFrame, trigger: dict | None = None) -> None:
-        """Store all available announcements, then score all available events."""
-        control = self.start_control(announcements, trigger)
-        control.awaitTermination()
-        query = self.start_events(events, trigger)
-        query.awaitTermination()
+    def run(self, announcements: DataFrame, events: DataFrame) -> None:
+        """Store all available announcements, score all available events, stop."""
+        self.start_control(announcements).awaitTermination()
+        self.start_events(events).awaitTermination()
+
+    def start(self, announcements: DataFrame, events: DataFrame, trigger: dict) -> tuple:
+        """Store the announcements made so far, then run both queries side by
+        side: a version announced later scores from the next event batch on.
+        Returns the control query and the event query."""
+        self.start_control(announcements).awaitTermination()
+        return self.start_control(announcements, trigger), self.start_events(events, trigger)
 
     # ------------------------------------------------------------ batches
 
@@ -199,10 +205,14 @@ class ServingStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         reg = self.current_registry()
-        served = scoring.served_versions(reg, stored_models(self.documents)).checkpoint(eager=True)
+        self._write(scoring.served_versions(reg, stored_models(self.documents())), "state/served", batch_id)
+        served = spark.read.parquet(f"{self.path('state/served')}/batch_id={batch_id}")
         attached = scoring.attach_models(batch, served)
-        scored = scoring.score_attached(attached, served, self.method)
+        shares = scoring.share_models(served)
+        scored = scoring.score_attached(attached, served, self.method, shares)
         self._write(scored.select(*STORED_COLUMNS), "scored", batch_id)
+        for share in shares:
+            share.destroy()
         stored = spark.read.parquet(f"{self.path('scored')}/batch_id={batch_id}")
 
         if "text" in self.outputs:
@@ -214,10 +224,13 @@ class ServingStream:
         counted = accuracy.counted_rows(scoring.classify(stored))
         previous = _read_state(spark, self.path("state/totals"), batch_id, TOTALS_SCHEMA)
         if self.outputs & {"accuracy", "text", "latest_error"}:
-            width = self.bucket_seconds or accuracy.choose_bucket_seconds(counted)
             running = accuracy.running_accuracy(
-                counted, width, offsets=previous, extra_columns=["app", "version"]
+                counted,
+                offsets=previous,
+                extra_columns=["app", "version"],
+                folder=f"{self.path('state/running')}/batch_id={batch_id}",
             )
+            self._state_written.setdefault("state/running", set()).add(batch_id)
             self._write(running, "accuracy", batch_id)
             rows = spark.read.parquet(f"{self.path('accuracy')}/batch_id={batch_id}")
             if "text" in self.outputs:

@@ -70,7 +70,7 @@ def test_demo_latest_version_errors(spark):
     events = _events(spark, os.path.join(data_root(), "sf0.01"))
     attached = scoring.attach_models(events, served)
     counted = accuracy.counted_rows(scoring.classify(scoring.score_attached(attached, served)))
-    running = accuracy.running_accuracy(counted, 86400, extra_columns=["app", "version"])
+    running = accuracy.running_accuracy(counted, extra_columns=["app", "version"])
     reg = served.select("app", "version", "model_id", "path", "active_from")
     latest = accuracy.keep_latest_version(running, registry.latest_version_timeline(reg))
     rows = latest.groupBy("version").agg(

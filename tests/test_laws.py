@@ -15,16 +15,16 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_two_level_running_equals_plain_window(spark, folder):
+def test_running_accuracy_equals_plain_window(spark, folder):
     s = Serving(spark, folder)
     counted = s.counted
     w = Window.partitionBy("model_id").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, 0)
     plain = counted.select("model_id", "event_id", "received_at",
                            F.sum("hit").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("n"))
-    two = accuracy.running_accuracy(counted, bucket_seconds=6 * 3600)
+    ranged = accuracy.running_accuracy(counted)
     key = ["model_id", "event_id", "received_at"]
     a = sorted(tuple(r) for r in plain.select(*key, "s", "n").collect())
-    b = sorted(tuple(r) for r in two.select(*key, F.col("successes"), F.col("events")).collect())
+    b = sorted(tuple(r) for r in ranged.select(*key, F.col("successes"), F.col("events")).collect())
     assert a == b
 
 

@@ -25,4 +25,7 @@ def test_running_accuracy_reads_stored_rows(spark, data_dir):
     s = Serving(spark, data_dir)
     plan = _plan(s.running())
     assert "ArrowEvalPython" not in plan
-    assert "Window" in plan
+    # The rows are stored in order; only the totals of partitions are shuffled.
+    assert "SortMergeJoin" not in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("event_id" not in line for line in shuffles)

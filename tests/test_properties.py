@@ -32,14 +32,14 @@ events = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(events, st.integers(60, 20 * 3600))
-def test_two_level_running_counts_equal_plain_cumulative_counts(spark, rows, bucket_seconds):
+@given(events)
+def test_running_counts_equal_plain_cumulative_counts(spark, rows):
     base = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
     data = [(m, eid, base + dt.timedelta(hours=h), 1, 1.0, hit) for m, h, eid, hit in rows]
     df = spark.createDataFrame(
         data, "model_id string, event_id long, received_at timestamp, label int, prediction double, hit long"
     )
-    got = accuracy.running_accuracy(df, bucket_seconds).collect()
+    got = accuracy.running_accuracy(df).collect()
     # Plain cumulative counts; exact copies may take their counts in either order.
     by_key = {}
     for m, h, eid, hit in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
@@ -72,6 +72,20 @@ def test_hot_block_of_copies_is_counted_in_order(spark):
     df = spark.createDataFrame(
         rows, "model_id string, event_id long, received_at timestamp, label int, prediction double, hit long"
     ).repartition(4)
-    got = sorted((r.event_id, r.events, r.successes) for r in accuracy.running_accuracy(df, 3600, copy_chunks=8).collect())
+    got = sorted((r.event_id, r.events, r.successes) for r in accuracy.running_accuracy(df).collect())
     want = sorted([(1, 1, 1)] + [(2, 1 + i, 1) for i in range(1, 3001)] + [(3, 3002, 2)])
     assert got == want
+
+
+def test_a_burst_of_one_model_in_one_second_is_split(spark, tmp_path):
+    # Made-up rows: all events of one model arrive at the same second.
+    second = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    rows = [("m", i, second, 1, 1.0 if i % 3 else -1.0, int(i % 3 > 0)) for i in range(4000)]
+    df = spark.createDataFrame(
+        rows, "model_id string, event_id long, received_at timestamp, label int, prediction double, hit long"
+    )
+    folder = str(tmp_path / "rows")
+    got = sorted((r.event_id, r.events, r.successes) for r in accuracy.running_accuracy(df, folder=folder).collect())
+    assert got == [(i, i + 1, sum(1 for j in range(i + 1) if j % 3)) for i in range(4000)]
+    largest = spark.read.parquet(folder).groupBy("_part").count().agg(F.max("count")).first()[0]
+    assert largest < 2000

@@ -78,7 +78,7 @@ def test_timeline_running_accuracy_and_latest(spark):
     assert fan == [(2, 1, "ok"), (3, 1, "ok"), (4, 1, "ok"), (4, 2, "ok"), (5, 1, "ok"), (5, 2, "ok"),
                    (6, 1, "ok"), (6, 2, "ok"), (6, 4, "missing")]
     counted = accuracy.counted_rows(scoring.classify(scoring.score_attached(attached, served)))
-    running = accuracy.running_accuracy(counted, bucket_seconds=86400, extra_columns=["app", "version"])
+    running = accuracy.running_accuracy(counted, extra_columns=["app", "version"])
     got = {(r.event_id, r.version): (r.successes, r.events) for r in running.collect()}
     assert got == {
         (2, 1): (1, 1), (3, 1): (1, 2), (4, 1): (2, 3), (5, 1): (2, 4), (6, 1): (3, 5),

@@ -203,3 +203,50 @@ def test_derived_reports_match_brute_force(spark, data_dir, expected_scores):
     under = set(jobs.underperforming_versions(spark, data_dir).toPandas()["model_id"])
     assert under == set(vs[(vs["expected_accuracy"] > 0) & (vs["accuracy"] < vs["expected_accuracy"] - 0.05)]["model_id"])
     assert (abs(vs["gap"] - (vs["accuracy"] - vs["expected_accuracy"])) < 1e-12).all()
+
+
+def test_own_evaluation_gives_inputs_by_position(spark, data_dir):
+    got = jobs.evaluate_with(spark, data_dir)
+    assert got.count() == jobs.attach_models(spark, data_dir).count()
+    models = {r.path: r for r in jobs.load_models(spark, data_dir).collect()}
+    events = {r.event_id: r for r in spark.read.parquet(f"{data_dir}/pixel_events.parquet").collect()}
+    path_of = {r.model_id: r.path for r in jobs.active_versions(spark, data_dir).collect()}
+    checked = 0
+    for row in got.collect()[::50]:
+        model, event = models.get(path_of[row.model_id]), events[row.event_id]
+        if model is None or model.status != "ok" or len(model.input_fields) != 2 or None in (event.g, event.r):
+            assert row.result is None
+            continue
+        v, a = np.array(model.support_vectors), np.array(model.coefficients)
+        x = np.array([event.g, event.r], dtype=float)
+        if model.kernel == "rbf":
+            k = np.exp(-model.gamma * ((v - x) ** 2).sum(axis=1))
+        elif model.kernel == "linear":
+            k = v @ x
+        else:
+            k = (model.gamma * (v @ x) + model.coef0) ** model.degree
+        assert abs(row.result - (model.intercept + a @ k)) <= 1e-9 * max(1.0, abs(a * k).max())
+        checked += 1
+    assert checked > 50
+
+
+def test_uploads_are_served_once_in_line_order(spark, data_dir, tmp_path):
+    from modelserve.plans import serve
+    from modelserve.plans.serving import Serving
+
+    s = Serving(spark, data_dir)
+    lines = s.tables.event_csv_lines
+    first = sorted(map(tuple, serve.serve_uploads(lines, s.served, str(tmp_path)).collect()))
+    again = sorted(map(tuple, serve.serve_uploads(lines.orderBy("line"), s.served, str(tmp_path)).collect()))
+    assert first == again and first
+    served = {(r.app, r.model_id) for r in s.served.where("model_status = 'ok' and size(input_fields) = 2").collect()}
+    ingested = jobs.ingest_event_csv(spark, data_dir).collect()
+    by_two_inputs = {m for _, m in served}
+    want = sorted((m, r.file_path, r.line_no) for r in ingested for app, m in served if app == r.app)
+    assert [row[:3] for row in first if row[0] in by_two_inputs] == want
+    model, hits, events = None, 0, 0
+    for model_id, _, _, label, prediction, successes, n, share in first:
+        if model_id != model:
+            model, hits, events = model_id, 0, 0
+        hits, events = hits + (label == prediction), events + 1
+        assert (successes, n, share) == (hits, events, hits / events)

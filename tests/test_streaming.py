@@ -2,6 +2,7 @@
 files and batches, and across a restart."""
 
 import os
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from modelserve.operators.accuracy import RUNNING_COLUMNS
 from modelserve.operators import scoring
 from modelserve.plans import jobs
-from modelserve.sources.tables import Tables
+from modelserve.sources.tables import MODEL_ANNOUNCEMENTS, MODEL_DOCUMENTS, PIXEL_EVENTS, Tables
 from modelserve.streaming.serving import DAILY_SCHEMA, TOTALS_SCHEMA, ServingStream
 from modelserve.streaming.sources import stream_table
+from tests import fixtures as fx
 
 
 def _split_events(spark, data_dir, target, parts=4):
@@ -41,7 +43,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     job = str(tmp_path / "job")
 
     def server():
-        return ServingStream(spark, job, t.model_documents, t.accuracy_targets)
+        return ServingStream(spark, job, lambda: t.model_documents, t.accuracy_targets)
 
     first = server()
     first.start_control(stream_table(spark, staged, "model_announcements")).awaitTermination()
@@ -89,7 +91,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
 def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
     staged = _stage_tables(spark, data_dir, str(tmp_path), parts=4)
     t = Tables(spark, staged)
-    server = ServingStream(spark, str(tmp_path / "job"), t.model_documents, outputs=frozenset({"daily"}),
+    server = ServingStream(spark, str(tmp_path / "job"), lambda: t.model_documents, outputs=frozenset({"daily"}),
                            lateness_seconds=2 * 86400)
     server.run(stream_table(spark, staged, "model_announcements"), stream_table(spark, staged, "pixel_events", 1))
     daily = server.latest_state("daily", DAILY_SCHEMA)
@@ -134,14 +136,62 @@ def test_failure_inside_a_batch_then_restart(spark, data_dir, tmp_path):
     t = Tables(spark, staged)
     job = str(tmp_path / "job")
     outputs = frozenset({"accuracy", "totals"})
-    broken = _FailOnce(spark, job, t.model_documents, outputs=outputs)
+    broken = _FailOnce(spark, job, lambda: t.model_documents, outputs=outputs)
     try:
         broken.run(stream_table(spark, staged, "model_announcements"), stream_table(spark, staged, "pixel_events", 1))
     except Exception:
         pass
     assert _FailOnce.failed
-    fixed = ServingStream(spark, job, t.model_documents, outputs=outputs)
+    fixed = ServingStream(spark, job, lambda: t.model_documents, outputs=outputs)
     fixed.run(stream_table(spark, staged, "model_announcements"), stream_table(spark, staged, "pixel_events", 1))
     got = fixed.read_output("accuracy").select(*RUNNING_COLUMNS)
     want = jobs.running_accuracy(spark, data_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _wait(condition, query, seconds=90):
+    end = time.time() + seconds
+    while not condition():
+        assert query.exception() is None and time.time() < end
+        query.awaitTermination(0.5)
+
+
+def test_a_version_announced_while_the_stream_runs_scores_without_a_restart(spark, tmp_path):
+    app, home = "app-1", str(tmp_path)
+
+    def announce(version, model):
+        path = f"/m/{app}/svm_{version}.pmml"
+        store = spark.createDataFrame([(path, model, fx.ts(version))], MODEL_DOCUMENTS)
+        store.coalesce(1).write.mode("append").parquet(f"{home}/model_documents.parquet")
+        line = spark.createDataFrame([(fx.ts(version), app, path)], MODEL_ANNOUNCEMENTS)
+        line.coalesce(1).write.mode("append").parquet(f"{home}/model_announcements.parquet")
+
+    def deliver(event_id, day):
+        row = (event_id, app, None, fx.ts(day), fx.ts(day), 200, 40, None, 1)
+        spark.createDataFrame([row], PIXEL_EVENTS).coalesce(1).write.mode("append").parquet(
+            f"{home}/pixel_events.parquet"
+        )
+
+    def rows_read(query):
+        return sum(p["numInputRows"] for p in query.recentProgress)
+
+    announce(1, fx.MODEL_RBF)
+    deliver(1, 3)
+    t = Tables(spark, home)
+    server = ServingStream(spark, f"{home}/job", lambda: t.model_documents, outputs=frozenset({"totals"}))
+    control, scoring_query = server.start(
+        stream_table(spark, home, "model_announcements"),
+        stream_table(spark, home, "pixel_events"),
+        {"processingTime": "0 seconds"},
+    )
+    try:
+        _wait(lambda: rows_read(scoring_query) >= 1, scoring_query)
+        announce(4, fx.MODEL_LINEAR)
+        _wait(lambda: rows_read(control) >= 1, control)
+        deliver(2, 5)
+        _wait(lambda: rows_read(scoring_query) >= 2, scoring_query)
+    finally:
+        scoring_query.stop()
+        control.stop()
+    got = sorted((r.event_id, r.version, r.status) for r in server.read_output("scored").collect())
+    assert got == [(1, 1, "ok"), (2, 1, "ok"), (2, 4, "ok")]
