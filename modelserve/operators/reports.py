@@ -56,8 +56,10 @@ def version_agreement(classified: DataFrame) -> DataFrame:
     """Per app and pair of versions a < b, how often both predict the same
     class on the events both classified (each event once).
 
-    Rows are grouped once by (app, event_id); each event's versions form a
-    small set bounded by the app's registry, from which the pairs come.
+    Rows are grouped once by (app, event_id).  The fan-out leaves an event's
+    versions side by side, so they are gathered before the shuffle and an event
+    moves once.  They form a small set bounded by the app's registry, from which
+    the pairs come.
     """
     per_event = classified.groupBy("app", "event_id").agg(
         F.array_sort(F.collect_set(F.struct("version", "prediction"))).alias("vp")

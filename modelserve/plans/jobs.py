@@ -308,8 +308,9 @@ def write_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged, predicted and accuracy records in their line formats."""
-    s = Serving(spark, data_dir)
-    return records.render_records(s.attached, s.scored, s.running())
+    scored = serve.score_and_store(Serving(spark, data_dir), f"{run_folder(spark, 'render_records')}/scored")
+    running = accuracy.running_accuracy(accuracy.counted_rows(scoring.classify(scored)))
+    return records.render_records(scored, running)
 
 
 def route_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,8 +122,9 @@ def parse_model(content: str) -> dict:
     }
 
 
-def score(model: dict, x: np.ndarray) -> float:
-    """intercept + sum_i coefficients[i] * K(x, vectors[i]) for one event."""
+def score(model: dict, x: np.ndarray) -> tuple[float, float]:
+    """intercept + sum_i coefficients[i] * K(x, vectors[i]) for one event, and the
+    size of the largest term."""
     p = model["params"]
     v = model["vectors"]
     if model["kernel"] == "rbf":
@@ -132,17 +133,23 @@ def score(model: dict, x: np.ndarray) -> float:
         k = v @ x
     else:
         k = (p["gamma"] * (v @ x) + p["coef0"]) ** p["degree"]
-    return model["intercept"] + float(np.dot(model["coefs"], k))
+    terms = np.append(model["coefs"] * k, model["intercept"])
+    return float(terms.sum()), float(np.abs(terms).max())
 
 
-def scored_rows(events: pd.DataFrame, ann: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-    """fan-out + attach + score, one row per tagged event."""
+def scored_rows(
+    events: pd.DataFrame, ann: pd.DataFrame, docs: pd.DataFrame, offline: bool = False
+) -> pd.DataFrame:
+    """fan-out + attach + score, one row per tagged event; ``offline`` ignores
+    announcement times."""
     reg = registry(ann)
     models = {r.path: parse_model(r.content) for r in docs.itertuples()}
     tagged = events.merge(reg, on="app")
-    tagged = tagged[tagged["active_from"] <= tagged["received_at"]].copy()
-    statuses, scores = [], []
+    if not offline:
+        tagged = tagged[tagged["active_from"] <= tagged["received_at"]].copy()
+    statuses, scores, largest = [], [], []
     for row in tagged.itertuples():
+        largest.append(None)
         m = models.get(row.path)
         if m is None:
             statuses.append("missing"); scores.append(None); continue
@@ -152,12 +159,20 @@ def scored_rows(events: pd.DataFrame, ann: pd.DataFrame, docs: pd.DataFrame) ->
         if any(pd.isna(v) for v in vals):
             statuses.append("bad_input"); scores.append(None); continue
         statuses.append("ok")
-        scores.append(score(m, np.array(vals, dtype=float)))
+        value, largest[-1] = score(m, np.array(vals, dtype=float))
+        scores.append(value)
     tagged["status"] = statuses
+    tagged["largest"] = largest
+    tagged["kernel"] = [models.get(path, {}).get("kernel") for path in tagged["path"]]
     tagged["score"] = scores
     return tagged
 
 
+def close(scores: pd.Series, want: pd.DataFrame) -> bool:
+    """Whether scores are right within 1e-9 of the largest term in each."""
+    return ((scores - want["score"].astype(float)).abs() <= 1e-9 * want["largest"].astype(float)).all()
+
+
 def model_accuracy(scored: pd.DataFrame) -> pd.DataFrame:
     ok = scored[(scored["status"] == "ok") & scored["label"].notna()].copy()
     ok["prediction"] = np.where(ok["score"].astype(float) > 0, 1.0, -1.0)

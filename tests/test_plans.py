@@ -1,6 +1,9 @@
 """Physical plan checks for the serving pipeline."""
 
+import re
+
 from modelserve.operators import accuracy
+from modelserve.plans import jobs
 from modelserve.plans.serving import Serving
 
 
@@ -29,3 +32,16 @@ def test_running_accuracy_reads_stored_rows(spark, data_dir):
     assert "SortMergeJoin" not in plan
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and all("event_id" not in line for line in shuffles)
+
+
+def test_version_agreement_gathers_an_event_before_the_shuffle(spark, data_dir):
+    lines = _plan(jobs.version_agreement(spark, data_dir)).splitlines()
+    moved = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "event_id" in line]
+    assert len(moved) == 1
+    assert "partial_collect_set" in lines[moved[0] + 1]
+
+
+def test_champion_challenger_never_shuffles_events_by_app(spark, data_dir):
+    plan = _plan(jobs.champion_challenger(spark, data_dir))
+    assert "Exchange hashpartitioning(app" in plan
+    assert not re.search(r"Exchange hashpartitioning\(app#\d+, \d+\)", plan)

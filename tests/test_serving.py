@@ -58,14 +58,48 @@ def test_scores_match_brute_force(spark, data_dir, expected_scores, method):
 
     s = Serving(spark, data_dir, method=method)
     got = s.scored.where("status = 'ok'").select("event_id", "model_id", "score", "received_at").toPandas()
-    want = expected_scores[expected_scores["status"] == "ok"][["event_id", "model_id", "score", "received_at"]]
+    want = expected_scores[expected_scores["status"] == "ok"]
     key = ["model_id", "event_id", "received_at"]
     got = got.sort_values(key).reset_index(drop=True)
     want = want.sort_values(key).reset_index(drop=True)
     assert len(got) == len(want)
-    diff = (got["score"] - want["score"].astype(float)).abs()
-    scale = want["score"].astype(float).abs().clip(lower=1.0)
-    assert (diff <= 1e-6 * scale).all()
+    assert (got[["model_id", "event_id"]] == want[["model_id", "event_id"]]).all(axis=None)
+    assert brute_force.close(got["score"], want)
+
+
+def test_offline_scores_ignore_announcement_times(spark, data_dir):
+    tables = [_pdf(spark, data_dir, name) for name in ("pixel_events", "model_announcements", "model_documents")]
+    expected = brute_force.scored_rows(*tables, offline=True)
+    expected = expected[expected["status"].isin(["ok", "bad_input"])]
+    assert (expected["received_at"] < expected["active_from"]).any()
+    key = ["model_id", "event_id"]
+    for kernel in ("rbf", "linear", "polynomial"):
+        want = expected[expected["kernel"] == kernel].sort_values(key).reset_index(drop=True)
+        got = getattr(jobs, f"score_{kernel}")(spark, data_dir).toPandas().sort_values(key).reset_index(drop=True)
+        assert len(want) and (got[key] == want[key]).all(axis=None)
+        ok = want["status"] == "ok"
+        assert got["score"][~ok].isna().all() and brute_force.close(got["score"][ok], want[ok])
+
+
+def test_error_rate_matches_brute_force(spark, data_dir, expected_scores):
+    ok = _classified(expected_scores)
+    ok = ok[ok["label"].notna()].sort_values(["model_id", "received_at", "event_id"])
+    hits = (ok["label"].astype(float) == ok["prediction"]).astype(int).groupby(ok["model_id"]).cumsum()
+    accuracy = hits / (ok.groupby("model_id").cumcount() + 1)
+    want = sorted(zip(ok["model_id"], ok["event_id"], accuracy, 1 - accuracy))
+    got = jobs.error_rate(spark, data_dir).select("model_id", "event_id", "accuracy", "error").collect()
+    assert sorted(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("folder_name", ["data_dir", "odd_dir"])
+def test_invalid_models_are_reported_with_the_reason(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    status = {r.path: brute_force.parse_model(r.content)["status"] for r in _pdf(spark, folder, "model_documents").itertuples()}
+    versions = brute_force.registry(_pdf(spark, folder, "model_announcements"))
+    want = {(v.app, v.version, v.model_id, v.path, status.get(v.path, "missing")) for v in versions.itertuples()}
+    got = jobs.invalid_model_report(spark, folder).select("app", "version", "model_id", "path", "status").collect()
+    assert sorted(map(tuple, got)) == sorted(row for row in want if row[-1] != "ok")
+    assert {"missing", "invalid", "unsupported"} <= {row.status for row in got}
 
 
 @pytest.mark.parametrize("folder_name", ["data_dir", "odd_dir"])
