@@ -92,7 +92,7 @@ def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(found)
 
 
-def _read_state(spark: SparkSession, folder: str, before: int, schema: T.StructType) -> DataFrame:
+def read_state(spark: SparkSession, folder: str, before: int, schema: T.StructType | str) -> DataFrame:
     """The state written by the latest committed batch before ``before``."""
     earlier = [b for b in _committed_batches(spark, folder) if b < before]
     if not earlier:
@@ -182,7 +182,7 @@ class ServingStream:
             control = self.spark.createDataFrame([], CONTROL_SCHEMA)
         return registry.registry_from_control(control)
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, fmt: str = "parquet") -> None:
+    def write(self, df: DataFrame, name: str, batch_id: int, fmt: str = "parquet") -> None:
         target = f"{self.path(name)}/batch_id={batch_id}"
         writer = df.write.mode("overwrite")
         if fmt == "text":
@@ -192,7 +192,7 @@ class ServingStream:
         if name.startswith("state/"):
             self._state_written.setdefault(name, set()).add(batch_id)
 
-    def _drop_old_state(self, batch_id: int) -> None:
+    def drop_old_state(self, batch_id: int) -> None:
         """Remove state folders this instance wrote for batches before
         ``batch_id - 1``: a rerun of ``batch_id`` reads only the state of the
         batch before it, so older state is never read again."""
@@ -202,27 +202,32 @@ class ServingStream:
                 fs.delete(hpath, True)
                 written.discard(old)
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def score_batch(self, batch: DataFrame, batch_id: int, reg: DataFrame) -> DataFrame:
+        """The batch scored by the versions of ``reg``, written once and read back."""
         spark = self.spark
-        reg = self.current_registry()
-        self._write(scoring.served_versions(reg, stored_models(self.documents())), "state/served", batch_id)
+        self.write(scoring.served_versions(reg, stored_models(self.documents())), "state/served", batch_id)
         served = spark.read.parquet(f"{self.path('state/served')}/batch_id={batch_id}")
         attached = scoring.attach_models(batch, served)
         shares = scoring.share_models(served)
         scored = scoring.score_attached(attached, served, self.method, shares)
-        self._write(scored.select(*STORED_COLUMNS), "scored", batch_id)
+        self.write(scored.select(*STORED_COLUMNS), "scored", batch_id)
         for share in shares:
             share.destroy()
-        stored = spark.read.parquet(f"{self.path('scored')}/batch_id={batch_id}")
+        return spark.read.parquet(f"{self.path('scored')}/batch_id={batch_id}")
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        reg = self.current_registry()
+        stored = self.score_batch(batch, batch_id, reg)
 
         if "text" in self.outputs:
             pixel = pixel_text(F.col("r"), F.col("g"), F.col("label"), F.col("model_id"), F.col("occurred_at"))
-            self._write(stored.select(pixel.alias("value")), "main-stream", batch_id, "text")
+            self.write(stored.select(pixel.alias("value")), "main-stream", batch_id, "text")
             line = prediction_text(pixel, F.col("score"), F.col("status") == "ok")
-            self._write(stored.select(line.alias("value")), "predicted", batch_id, "text")
+            self.write(stored.select(line.alias("value")), "predicted", batch_id, "text")
 
         counted = accuracy.counted_rows(scoring.classify(stored))
-        previous = _read_state(spark, self.path("state/totals"), batch_id, TOTALS_SCHEMA)
+        previous = read_state(spark, self.path("state/totals"), batch_id, TOTALS_SCHEMA)
         if self.outputs & {"accuracy", "text", "latest_error"}:
             running = accuracy.running_accuracy(
                 counted,
@@ -231,16 +236,16 @@ class ServingStream:
                 folder=f"{self.path('state/running')}/batch_id={batch_id}",
             )
             self._state_written.setdefault("state/running", set()).add(batch_id)
-            self._write(running, "accuracy", batch_id)
+            self.write(running, "accuracy", batch_id)
             rows = spark.read.parquet(f"{self.path('accuracy')}/batch_id={batch_id}")
             if "text" in self.outputs:
                 line = accuracy_text(F.col("model_id"), F.col("accuracy"))
-                self._write(rows.select(line.alias("value")), "accuracy-stream", batch_id, "text")
+                self.write(rows.select(line.alias("value")), "accuracy-stream", batch_id, "text")
             if "latest_error" in self.outputs and self.targets is not None:
                 timeline = registry.latest_version_timeline(reg)
                 latest = accuracy.keep_latest_version(rows, timeline)
                 expected = registry.attach_expected_accuracy(reg, self.targets)
-                self._write(accuracy.latest_version_error_report(latest, expected), "latest_error", batch_id)
+                self.write(accuracy.latest_version_error_report(latest, expected), "latest_error", batch_id)
 
         if "daily" in self.outputs:
             # Rows later than the bound are left out.  A day is final once the
@@ -252,15 +257,15 @@ class ServingStream:
             today = on_time.groupBy("model_id", event_day(F.col("occurred_at")).alias("event_day")).agg(
                 F.count(F.lit(1)).alias("events"), F.sum("hit").alias("successes")
             )
-            before = _read_state(spark, self.path("state/daily"), batch_id, DAILY_SCHEMA)
-            seen = _read_state(spark, self.path("state/watermark"), batch_id, WATERMARK_SCHEMA)
+            before = read_state(spark, self.path("state/daily"), batch_id, DAILY_SCHEMA)
+            seen = read_state(spark, self.path("state/watermark"), batch_id, WATERMARK_SCHEMA)
             latest = seen.unionByName(batch.select(F.max("received_at").alias("latest_arrival"))).agg(
                 F.max("latest_arrival").alias("latest_arrival")
             )
             daily = before.drop("final").unionByName(today).groupBy("model_id", "event_day").agg(
                 F.sum("events").cast("long").alias("events"), F.sum("successes").cast("long").alias("successes")
             )
-            self._write(latest, "state/watermark", batch_id)
+            self.write(latest, "state/watermark", batch_id)
             latest_arrival = spark.read.schema(WATERMARK_SCHEMA).parquet(
                 f"{self.path('state/watermark')}/batch_id={batch_id}"
             ).first()
@@ -271,7 +276,7 @@ class ServingStream:
             else:
                 final = day_end + F.lit(self.lateness_seconds) <= F.unix_seconds(F.lit(watermark))
             daily = daily.select("model_id", "event_day", "events", "successes", final.alias("final"))
-            self._write(daily, "state/daily", batch_id)
+            self.write(daily, "state/daily", batch_id)
 
         # Counters last: a batch is complete once its totals are stored.
         batch_totals = counted.groupBy("app", "version", "model_id").agg(
@@ -282,9 +287,9 @@ class ServingStream:
         )
         if "totals" in self.outputs:
             touched = batch_totals.select("model_id")
-            self._write(totals.join(touched, "model_id", "left_semi"), "updates", batch_id)
-        self._write(totals, "state/totals", batch_id)
-        self._drop_old_state(batch_id)
+            self.write(totals.join(touched, "model_id", "left_semi"), "updates", batch_id)
+        self.write(totals, "state/totals", batch_id)
+        self.drop_old_state(batch_id)
 
     # ------------------------------------------------------------ results
 
@@ -296,5 +301,5 @@ class ServingStream:
     def read_text(self, name: str) -> DataFrame:
         return self.spark.read.text(self.path(name))
 
-    def latest_state(self, name: str, schema: T.StructType) -> DataFrame:
-        return _read_state(self.spark, self.path(f"state/{name}"), 1 << 62, schema)
+    def latest_state(self, name: str, schema: T.StructType | str) -> DataFrame:
+        return read_state(self.spark, self.path(f"state/{name}"), 1 << 62, schema)

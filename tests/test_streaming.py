@@ -4,15 +4,18 @@ files and batches, and across a restart."""
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from modelserve.operators.accuracy import RUNNING_COLUMNS
-from modelserve.operators import scoring
 from modelserve.plans import jobs
 from modelserve.sources.tables import MODEL_ANNOUNCEMENTS, MODEL_DOCUMENTS, PIXEL_EVENTS, Tables
+from modelserve.streaming.agreement import AgreementStream
 from modelserve.streaming.serving import DAILY_SCHEMA, TOTALS_SCHEMA, ServingStream
 from modelserve.streaming.sources import stream_table
+from tests import brute_force
 from tests import fixtures as fx
 
 
@@ -76,9 +79,16 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     want = jobs.model_accuracy(spark, data_dir).select("model_id", "events", "successes")
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))
 
-    scored = second.read_output("scored").select(*scoring.SCORE_COLUMNS)
-    want_scored = jobs.score_events(spark, data_dir)
-    assert scored.count() == want_scored.count()
+    tables = [
+        spark.read.parquet(f"{data_dir}/{name}.parquet").toPandas()
+        for name in ("pixel_events", "model_announcements", "model_documents")
+    ]
+    row = ["model_id", "event_id", "status"]
+    want_scored = brute_force.scored_rows(*tables).sort_values(row).reset_index(drop=True)
+    scored = second.read_output("scored").toPandas().sort_values(row).reset_index(drop=True)
+    assert len(scored) == len(want_scored) and (scored[row] == want_scored[row]).all(axis=None)
+    ok = scored["status"] == "ok"
+    assert scored["score"][~ok].isna().all() and brute_force.close(scored["score"][ok], want_scored[ok])
 
     latest = second.read_output("latest_error").select("model_id", "event_id", "accuracy", "expected_accuracy")
     want_latest = jobs.latest_version_error_report(spark, data_dir).select("model_id", "event_id", "accuracy", "expected_accuracy")
@@ -124,11 +134,11 @@ class _FailOnce(ServingStream):
 
     failed = False
 
-    def _write(self, df, name, batch_id, fmt="parquet"):
+    def write(self, df, name, batch_id, fmt="parquet"):
         if name == "state/totals" and batch_id == 1 and not _FailOnce.failed:
             _FailOnce.failed = True
             raise RuntimeError("failure injected by the test")
-        super()._write(df, name, batch_id, fmt)
+        super().write(df, name, batch_id, fmt)
 
 
 def test_failure_inside_a_batch_then_restart(spark, data_dir, tmp_path):
@@ -149,6 +159,32 @@ def test_failure_inside_a_batch_then_restart(spark, data_dir, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+class _AgreementFailsOnce(AgreementStream):
+    """Fails once after a batch is scored and before its figures are stored."""
+
+    failed = False
+
+    def write(self, df, name, batch_id, fmt="parquet"):
+        if name == "state/agreement" and batch_id == 1 and not _AgreementFailsOnce.failed:
+            _AgreementFailsOnce.failed = True
+            raise RuntimeError("failure injected by the test")
+        super().write(df, name, batch_id, fmt)
+
+
+def test_version_agreement_counts_copies_once_across_batches_and_a_failure(spark, data_dir, tmp_path):
+    staged = _stage_tables(spark, data_dir, str(tmp_path), parts=2)
+    # The first file comes again at the end, so all its events are copies days later.
+    os.link(f"{staged}/pixel_events.parquet/part-000.parquet", f"{staged}/pixel_events.parquet/part-009.parquet")
+    t = Tables(spark, staged)
+    tables = [stream_table(spark, staged, name, 1) for name in ("model_announcements", "pixel_events")]
+    with pytest.raises(StreamingQueryException):
+        _AgreementFailsOnce(spark, str(tmp_path / "job"), lambda: t.model_documents).run(*tables)
+    server = AgreementStream(spark, str(tmp_path / "job"), lambda: t.model_documents)
+    server.run(*tables)
+    want = jobs.version_agreement(spark, data_dir)
+    assert sorted(map(tuple, server.agreement().collect())) == sorted(map(tuple, want.collect()))
+
+
 def _wait(condition, query, seconds=90):
     end = time.time() + seconds
     while not condition():
