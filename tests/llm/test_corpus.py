@@ -192,6 +192,16 @@ def test_model_beats_word_counts_on_held_out_documents(spark):
     assert sum(row.score for row in held_out) > 0.9 * sum(row.base_score for row in held_out)
 
 
+def test_context_tells_apart_words_of_one_class(spark):
+    # Four made-up languages; all words end alike, and most are too rare for a class of their own.
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices([f"{'abcd'[i % 4]}{j}zz" for j in range(60)], k=60))) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = language_model.score(docs, F.col("doc_id") >= 720).where("held_out").collect()
+    assert len(found) == 80
+    assert sum(row.score for row in found) > 0.88 * sum(row.base_score for row in found)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     items = spark.createDataFrame([], "item_id bigint, text string")
