@@ -85,7 +85,8 @@ class _Sketches:
             shingles, own = _shingles(words), np.unique(_hashes(words))
             # All items of a partition use the sketch size of its largest size.
             largest = 2 ** len(shingles).bit_length() - 1
-            size = int(largest * (1 - threshold)) + 1
+            # A little more, as 15 * (1 - 0.8) is just under 3 in floating point.
+            size = int(largest * (1 - threshold) + 1e-9) + 1
             hashes.append(own[:size])
             owners.append(np.full(len(hashes[-1]), len(self.items)))
             self.items.append((item_id, shingles))

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import itertools
 import math
 import random
 import zlib
@@ -127,6 +128,14 @@ def test_benchmark_items(spark, docs, texts):
     assert {row.doc_id for row in kept.collect()} == set(range(len(texts))) - hit
 
 
+def test_items_at_the_threshold_are_found_whatever_is_missing():
+    words = [f"w{i}" for i in range(19)]
+    shingles = [" ".join(words[i : i + 5]) for i in range(15)]
+    sketches = decontamination._Sketches([(1, " ".join(words))], 0.8)
+    for held in itertools.combinations(shingles, 12):
+        assert sketches.contained(" between ".join(held)) == [{"item_id": 1, "containment": 0.8}]
+
+
 def test_mix_keeps_all_documents_and_meets_its_weights(docs, texts):
     rows = mixing.mixed(docs, mixing.Mix(max_repeats=2.0)).select("document.*", "n_tokens", "weight", "epoch").collect()
     assert {row.doc_id for row in rows} == set(range(len(texts)))
