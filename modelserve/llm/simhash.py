@@ -17,7 +17,8 @@ pair of parts is searched on its own, so that no task has to hold a large shard.
 
 Defined cases: a text without words has fingerprint zero and is linked like any
 other; one with fewer words than a shingle is a single shingle; documents without
-an id get a group only through those that have one.
+an id get a group only through those that have one.  Where one document of each group
+is kept, rows count as documents of their own, whether ids repeat or are null.
 """
 
 from __future__ import annotations
@@ -57,15 +58,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(ones * 2 > n, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, bits) with the fingerprint as a signed 64-bit integer."""
+def _bits(text: Column, shingle_words: int) -> Column:
+    """The fingerprint as a signed 64-bit integer."""
 
     @F.arrow_udf("bigint")
     def bits(texts: pa.Array) -> pa.Array:
         found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return bits(text)
 
 
 class BKTree:
@@ -171,10 +172,9 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
     return dealt.mapInArrow(link, "u bigint, v bigint")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """(doc_id, bits, component_id): the smallest id that links lead to, itself included."""
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+def _first_of_groups(marked: DataFrame, radius: int) -> DataFrame:
+    """(bits, first): the smallest ``key`` that links lead to, for rows (key, bits)."""
+    distinct = stored(marked.groupBy("bits").agg(F.min("key").alias("first")), "distinct-fingerprints")
     roots = smallest_reachable(_links(distinct.select("bits"), radius))
     rooted = stored(
         distinct.join(roots, F.col("bits") == F.col("node"), "left").select(
@@ -182,18 +182,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
         ),
         "rooted-fingerprints",
     )
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(groups, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
+    return rooted.join(groups, "root").select("bits", F.col("smallest").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """(doc_id, bits, component_id): the smallest id that links lead to, itself included."""
+    prints = docs.select(F.col("doc_id").alias("key"), _bits(F.col("text"), shingle_words).alias("bits"))
+    marked = stored(prints, "fingerprints")
+    return marked.join(_first_of_groups(marked, radius), "bits").select(
+        F.col("key").alias("doc_id"), "bits", F.col("first").alias("component_id")
+    )
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group."""
+    """One document of each group, with all its columns: one with the smallest id.
+
+    The documents are stored with a number for each row, as ids may repeat or be null.
+    """
+    prints = docs.select(F.struct("*").alias("document"), _bits(F.col("text"), shingle_words).alias("bits"))
+    numbered = stored(prints.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    doc_id = F.col("document.doc_id")
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    marked = numbered.select(key.alias("key"), "bits")
     others = stored(
-        near_duplicates(docs, shingle_words, radius)
-        .where(F.col("doc_id") != F.col("component_id"))
-        .select("doc_id")
-        .distinct(),
+        marked.join(_first_of_groups(marked, radius), "bits")
+        .where(F.col("key.row") != F.col("first.row"))
+        .select("key.row"),
         "near-copies",
     )
-    return docs.join(others, "doc_id", "left_anti").select(*[docs[name] for name in docs.columns])
+    return numbered.join(others, "row", "left_anti").select("document.*")

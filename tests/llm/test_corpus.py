@@ -107,6 +107,14 @@ def test_near_duplicate_groups(docs, texts):
     assert {row.doc_id for row in simhash.one_of_each(docs).collect()} == set(groups.values())
 
 
+def test_one_of_each_group_stays_when_ids_repeat_or_are_null(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, c), (None, a), (None, b), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = [tuple(row) for row in simhash.one_of_each(docs).collect()]
+    assert sorted(kept, key=lambda row: row[1]) == [(1, a), (None, b), (2, c)]
+
+
 @pytest.mark.parametrize("group_limit", [1, 20_000])
 def test_repeated_passages(docs, texts, group_limit):
     found = repeated_passages.without_repeated_passages(docs, 100, group_limit)
