@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelserve.folders import complete_numbers, mark_complete
 from modelserve.functions.paths import make_model_id
 from modelserve.operators.registry import parse_announcements
 
@@ -31,33 +32,13 @@ REGISTRY_SCHEMA = T.StructType(
 BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _committed_snapshots(spark: SparkSession, root: str) -> list[int]:
-    fs, hroot, jvm = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    numbers = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if name.startswith("snapshot-") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "batches/_SUCCESS")
-        ):
-            numbers.append(int(name.split("-", 1)[1]))
-    return sorted(numbers)
-
-
 def _snapshot(root: str, n: int) -> str:
     return f"{root}/snapshot-{n:08d}"
 
 
 def read_registry(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
     """(registry, merged batch ids, snapshot number) of the latest snapshot."""
-    snaps = _committed_snapshots(spark, root)
+    snaps = complete_numbers(spark, root, "snapshot-", "/batches")
     if not snaps:
         empty = spark.createDataFrame([], REGISTRY_SCHEMA)
         return empty, spark.createDataFrame([], BATCH_SCHEMA), 0
@@ -105,5 +86,6 @@ def merge_announcements(
     batches.unionByName(spark.createDataFrame([(batch_id,)], BATCH_SCHEMA)).write.mode(
         "overwrite"
     ).parquet(f"{target}/batches")
+    mark_complete(spark, f"{target}/batches")
     registry, _, _ = read_registry(spark, root)
     return registry, unversioned

@@ -32,7 +32,8 @@ from modelserve.functions.kernels import folded_linear_score, kernel_score
 from modelserve.operators.joins import fits_broadcast, join_small, spread
 from modelserve.sources.pmml import folded_weights
 
-# Model input field names and the event columns they bind to (case ignored).
+# Model input fields and the event columns that feed them by default.  Callers may
+# pass another such binding; the case of field names is ignored.
 FIELD_TO_COLUMN = {"G": "g", "R": "r", "B": "b"}
 
 EVENT_COLUMNS = ["event_id", "app", "occurred_at", "received_at", "r", "g", "b", "label"]
@@ -46,14 +47,24 @@ _MODEL_PARAMS = [
 ]
 
 
-def feature_value(field: Column) -> Column:
-    """The event column bound to a model field name, as a double."""
+def feature_value(field: Column, binding: dict[str, str] = FIELD_TO_COLUMN) -> Column:
+    """The event column bound to a model field name, as a double; NULL for a
+    field the binding does not name."""
     name = F.upper(field)
-    expr = None
-    for model_field, column in FIELD_TO_COLUMN.items():
-        value = F.col(column).cast("double")
-        expr = F.when(name == model_field, value) if expr is None else expr.when(name == model_field, value)
-    return expr
+    value = F.lit(None).cast("double")
+    for model_field, column in binding.items():
+        value = F.when(name == model_field.upper(), F.col(column).cast("double")).otherwise(value)
+    return value
+
+
+def scoring_status(binding: dict[str, str] = FIELD_TO_COLUMN) -> Column:
+    """The status of an event beside a version: its model's, ``bad_input`` or ``ok``."""
+    has_null_input = F.exists("input_fields", lambda f: feature_value(f, binding).isNull())
+    return (
+        F.when(F.col("model_status") != "ok", F.col("model_status"))
+        .when(has_null_input, F.lit("bad_input"))
+        .otherwise(F.lit("ok"))
+    )
 
 
 def served_versions(registry: DataFrame, models: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ def served_versions(registry: DataFrame, models: DataFrame) -> DataFrame:
     models carry their folded ``weights``.
     """
     ms = models.withColumnRenamed("status", "model_status")
-    joined = join_small(registry, ms, "path", "left")
+    joined = join_small(registry, ms, "path", "left", _param_bytes("support_vectors", "coefficients"))
     is_linear = (F.col("model_status") == "ok") & (F.col("kernel") == "linear")
     return joined.select(
         "app", "version", "model_id", "path", "active_from",
@@ -86,15 +97,17 @@ _VERSION_COLUMNS = [
 _SCORING_PARAMS = ["gamma", "coef0", "degree", "support_vectors", "coefficients", "intercept", "weights"]
 
 
-def _param_bytes() -> Column:
-    """Estimated bytes of one model's parameters."""
-    width = F.greatest(F.coalesce(F.size("input_fields"), F.lit(0)), F.lit(1))
-    values = (
-        F.greatest(F.coalesce(F.size("support_vectors"), F.lit(0)), F.lit(0)) * width
-        + F.greatest(F.coalesce(F.size("coefficients"), F.lit(0)), F.lit(0))
-        + F.greatest(F.coalesce(F.size("weights"), F.lit(0)), F.lit(0))
-    )
-    return values.cast("long") * 8 + 128
+def _param_bytes(*arrays: str) -> Column:
+    """Estimated bytes of one model's parameters, held in the named array columns."""
+
+    def length(name: str) -> Column:
+        return F.greatest(F.coalesce(F.size(name), F.lit(0)), F.lit(0)).cast("long")
+
+    values = F.lit(16)
+    for name in arrays:
+        width = F.greatest(length("input_fields"), F.lit(1)) if name == "support_vectors" else F.lit(1)
+        values = values + length(name) * width
+    return values * 8
 
 
 def _with_params(attached: DataFrame, served: DataFrame) -> DataFrame:
@@ -104,7 +117,7 @@ def _with_params(attached: DataFrame, served: DataFrame) -> DataFrame:
     )
     sized = served.where(F.col("model_status") == "ok")
     joined = attached.join(
-        F.broadcast(params) if fits_broadcast(sized, _param_bytes()) else params,
+        F.broadcast(params) if fits_broadcast(sized, _param_bytes("support_vectors", "coefficients", "weights")) else params,
         F.col("model_id") == F.col("_p_model_id"),
         "left",
     )
@@ -112,31 +125,36 @@ def _with_params(attached: DataFrame, served: DataFrame) -> DataFrame:
 
 
 def _attach(
-    events: DataFrame, served: DataFrame, condition_on_time: bool, keep: tuple[str, ...] = ()
+    events: DataFrame,
+    served: DataFrame,
+    condition_on_time: bool,
+    keep: tuple[str, ...] = (),
+    binding: dict[str, str] = FIELD_TO_COLUMN,
 ) -> DataFrame:
     versions = served.select(F.col("app").alias("_v_app"), *_VERSION_COLUMNS)
     cond = F.col("app") == F.col("_v_app")
     if condition_on_time:
         cond = cond & (F.col("active_from") <= F.col("received_at"))
     joined = join_small(spread(events.select(*EVENT_COLUMNS, *keep)), versions, cond, "inner")
-    has_null_input = F.exists("input_fields", lambda f: feature_value(f).isNull())
-    status = (
-        F.when(F.col("model_status") != "ok", F.col("model_status"))
-        .when(has_null_input, F.lit("bad_input"))
-        .otherwise(F.lit("ok"))
-    )
-    return joined.withColumn("status", status).drop("_v_app")
+    return joined.withColumn("status", scoring_status(binding)).drop("_v_app")
 
 
-def attach_models(events: DataFrame, served: DataFrame) -> DataFrame:
+def attach_models(
+    events: DataFrame,
+    served: DataFrame,
+    keep: tuple[str, ...] = (),
+    binding: dict[str, str] = FIELD_TO_COLUMN,
+) -> DataFrame:
     """Fan each event out to the versions of its app announced at or before
-    its arrival and give each copy its model and scoring status.
+    its arrival and give each copy its model and scoring status.  ``keep``
+    names further event columns to carry along, such as those that
+    ``binding`` feeds to the models.
 
     Returns the tagged columns, ``path``, ``status`` and the version columns
     scoring reads (input fields, kernel, output rescaling, model status);
     :func:`attached_view` projects them away.
     """
-    return _attach(events, served, condition_on_time=True)
+    return _attach(events, served, condition_on_time=True, keep=keep, binding=binding)
 
 
 def attach_all_versions(events: DataFrame, served: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -180,10 +198,9 @@ def _expression_score() -> Column:
 
 def _model_arrays(row) -> dict:
     """One model's parameters as plain NumPy arrays (picklable without this package)."""
-    columns = [FIELD_TO_COLUMN[f.upper()] for f in row["input_fields"]]
-    width = len(columns)
+    width = len(row["input_fields"])
     return {
-        "columns": columns,
+        "fields": [f.upper() for f in row["input_fields"]],
         "kernel": row["kernel"],
         "gamma": row["gamma"],
         "coef0": row["coef0"],
@@ -217,8 +234,13 @@ def share_models(served: DataFrame) -> list[Broadcast]:
     ]
 
 
-def _arrow_score(shares: list[Broadcast]) -> Column:
-    """Scores by an Arrow UDF of (model_id, is ok, r, g, b)."""
+def arrow_score(
+    shares: list[Broadcast], status: Column | None = None, binding: dict[str, str] = FIELD_TO_COLUMN
+) -> Column:
+    """Scores by an Arrow UDF of the model id, whether the row's status is ok,
+    and the event columns of the binding."""
+    inputs = sorted(set(binding.values()))
+    source = {field.upper(): inputs.index(column) for field, column in binding.items()}
 
     def kernel_scores(m: dict, x: np.ndarray) -> np.ndarray:
         if m["kernel"] == "linear" and m["weights"] is not None:
@@ -238,11 +260,8 @@ def _arrow_score(shares: list[Broadcast]) -> Column:
         return out
 
     @F.arrow_udf("double")
-    def score_rows(model_id: pa.Array, ok: pa.Array, r: pa.Array, g: pa.Array, b: pa.Array) -> pa.Array:
-        cols = {
-            name: column.cast(pa.float64()).to_numpy(zero_copy_only=False)
-            for name, column in (("r", r), ("g", g), ("b", b))
-        }
+    def score_rows(model_id: pa.Array, ok: pa.Array, *values: pa.Array) -> pa.Array:
+        cols = [v.to_numpy(zero_copy_only=False) for v in values]
         out = np.full(len(model_id), np.nan)
         wanted = ok.to_numpy(zero_copy_only=False)
         if wanted.any():
@@ -252,12 +271,12 @@ def _arrow_score(shares: list[Broadcast]) -> Column:
             for code, name in enumerate(ids.dictionary.to_pylist()):
                 pos = where[codes == code]
                 m = shares[zlib.crc32(name.encode()) % len(shares)].value[name]
-                x = np.column_stack([cols[c][pos] for c in m["columns"]])
+                x = np.column_stack([cols[source[f]][pos] for f in m["fields"]])
                 out[pos] = kernel_scores(m, x)
         return pa.array(out, mask=~wanted)  # a score that is not a number stays one
 
-    ok_rows = F.coalesce(F.col("status") == "ok", F.lit(False))
-    return score_rows(F.col("model_id"), ok_rows, F.col("r"), F.col("g"), F.col("b"))
+    ok_rows = F.coalesce((F.col("status") if status is None else status) == "ok", F.lit(False))
+    return score_rows(F.col("model_id"), ok_rows, *[F.col(c).cast("double") for c in inputs])
 
 
 def score_attached(
@@ -273,7 +292,7 @@ def score_attached(
     :func:`share_models` and destroys them after use.
     """
     if method == "arrow":
-        scored = attached.withColumn("score", _arrow_score(shares or share_models(served)))
+        scored = attached.withColumn("score", arrow_score(shares or share_models(served)))
     else:
         scored = _with_params(attached, served).withColumn("score", _expression_score())
         scored = scored.drop(*_SCORING_PARAMS)

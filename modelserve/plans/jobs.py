@@ -11,7 +11,22 @@ from pyspark.sql import functions as F
 
 from modelserve.config import run_folder
 from modelserve.functions.paths import version_from_model_id as _version_from_model_id
-from modelserve.operators import accuracy, ordering, records, registry, registry_store, reports, scoring
+from modelserve.operators import (
+    accuracy,
+    bindings,
+    calibration,
+    changes,
+    drift,
+    ordering,
+    records,
+    registry,
+    registry_store,
+    reports,
+    scoring,
+    selection,
+    thresholds,
+    training,
+)
 from modelserve.plans import serve
 from modelserve.plans.serving import Serving
 from modelserve.sources import csv_lines
@@ -386,3 +401,58 @@ def upsert_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     registry_store.merge_announcements(spark, root, lines, "all-lines")
     stored, _ = registry_store.merge_announcements(spark, root, lines, "all-lines")
     return stored
+
+
+# ------------------------------------------------ choosing and renewing models
+
+
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score threshold that would have classified each version's events best."""
+    return thresholds.tune_thresholds(Serving(spark, data_dir).counted)
+
+
+def serve_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prediction per event, from the version with the best record on earlier days."""
+    s = Serving(spark, data_dir)
+    return selection.serve_best_version(s.events, s.served, s.classified)
+
+
+def feature_binding_audit(
+    spark: SparkSession, data_dir: str, mappings: dict[str, dict[str, str]] = bindings.LIKELY_BINDINGS
+) -> DataFrame:
+    """Each version's accuracy under each of the caller's bindings of fields to columns."""
+    s = Serving(spark, data_dir)
+    return bindings.binding_accuracy(s.events, s.served, mappings)
+
+
+def feature_shift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved since a version's announcement."""
+    return drift.feature_shift_by_version(Tables(spark, data_dir).pixel_events, active_versions(spark, data_dir))
+
+
+def retrain_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a linear model per app, publish each as the app's next version, and return them."""
+    folder = run_folder(spark, "retrain_linear_models")
+    trained = training.retrain_linear_models(Tables(spark, data_dir).pixel_events, active_versions(spark, data_dir))
+    trained.write.parquet(f"{folder}/trained")
+    models = spark.read.parquet(f"{folder}/trained")
+    training.publish(models, folder)
+    return models
+
+
+def accuracy_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version, the stretch of events with the most errors beyond its usual share."""
+    return changes.accuracy_change_points(Serving(spark, data_dir).counted_table)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each version's calibration and all scored events with their probability;
+    returns the calibration."""
+    s = Serving(spark, data_dir)
+    folder = run_folder(spark, "calibrate_scores")
+    scored = serve.score_and_store(s, f"{folder}/scored")
+    counted = accuracy.counted_rows(scoring.classify(scored))
+    calibration.calibrate_scores(thresholds.score_counts(counted)).write.parquet(f"{folder}/calibration")
+    blocks = spark.read.parquet(f"{folder}/calibration")
+    calibration.with_probability(scoring.drop_unscored(scored), blocks).write.parquet(f"{folder}/probabilities")
+    return blocks

@@ -25,7 +25,7 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 def split_fields(line: Column) -> Column:
     """Fields of a line: one trailing CR removed, split at commas, trailing
     empty fields dropped."""
-    body = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), ",+$", "")
+    body = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r",+\z", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 

@@ -23,15 +23,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelserve.config import checkpoint_root
+from modelserve.folders import complete_numbers, exists, file_system, mark_complete
 from modelserve.functions.text import accuracy_text, pixel_text, prediction_text
 from modelserve.operators import accuracy, registry, scoring
 from modelserve.operators.accuracy import event_day
-from modelserve.sources.pmml import stored_models
+from modelserve.sources.pmml import load_models
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -70,31 +72,13 @@ STORED_COLUMNS = [
 ]
 
 ALL_OUTPUTS = frozenset({"scored", "text", "accuracy", "totals", "daily", "latest_error"})
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+# Outputs made of single rows; the others need only the counts of a batch.
+ROW_OUTPUTS = ALL_OUTPUTS - {"totals", "daily"}
 
 
 def read_state(spark: SparkSession, folder: str, before: int, schema: T.StructType | str) -> DataFrame:
     """The state written by the latest committed batch before ``before``."""
-    earlier = [b for b in _committed_batches(spark, folder) if b < before]
+    earlier = [b for b in complete_numbers(spark, folder, "batch_id=") if b < before]
     if not earlier:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{folder}/batch_id={earlier[-1]}")
@@ -175,8 +159,7 @@ class ServingStream:
     # ------------------------------------------------------------ batches
 
     def current_registry(self) -> DataFrame:
-        fs, hpath = _fs(self.spark, self.control_path)
-        if fs.exists(hpath):
+        if exists(self.spark, self.control_path):
             control = self.spark.read.schema(CONTROL_SCHEMA).parquet(self.control_path)
         else:
             control = self.spark.createDataFrame([], CONTROL_SCHEMA)
@@ -189,6 +172,7 @@ class ServingStream:
             writer.text(target)
         else:
             writer.parquet(target)
+        mark_complete(self.spark, target)
         if name.startswith("state/"):
             self._state_written.setdefault(name, set()).add(batch_id)
 
@@ -198,27 +182,72 @@ class ServingStream:
         batch before it, so older state is never read again."""
         for name, written in self._state_written.items():
             for old in sorted(b for b in written if b < batch_id - 1):
-                fs, hpath = _fs(self.spark, f"{self.path(name)}/batch_id={old}")
+                fs, hpath = file_system(self.spark, f"{self.path(name)}/batch_id={old}")
                 fs.delete(hpath, True)
                 written.discard(old)
 
-    def score_batch(self, batch: DataFrame, batch_id: int, reg: DataFrame) -> DataFrame:
-        """The batch scored by the versions of ``reg``, written once and read back."""
+    def current_models(self, batch_id: int) -> DataFrame:
+        """The model table of the documents now in the store.
+
+        Parsed models are kept below ``models``; a batch parses only documents that are
+        new or changed since.
+        """
         spark = self.spark
-        self.write(scoring.served_versions(reg, stored_models(self.documents())), "state/served", batch_id)
-        served = spark.read.parquet(f"{self.path('state/served')}/batch_id={batch_id}")
-        attached = scoring.attach_models(batch, served)
+        documents = self.documents()
+        folder = self.path("models")
+
+        def parsed(batches: list[int]) -> DataFrame:
+            paths = [f"{folder}/batch_id={b}" for b in batches]
+            return spark.read.parquet(*paths) if paths else spark.createDataFrame([], "path string, modified_at timestamp")
+
+        version = ["path", "modified_at"]
+        earlier = [b for b in complete_numbers(spark, folder, "batch_id=") if b < batch_id]
+        new = documents.join(parsed(earlier).select(*version), version, "left_anti")
+        if not earlier or not new.isEmpty():
+            self.write(load_models(new).join(new.select(*version), "path"), "models", batch_id)
+            earlier.append(batch_id)
+        return parsed(earlier).join(documents.select(*version), version, "left_semi").drop("modified_at")
+
+    def scored_batch(self, batch: DataFrame, batch_id: int, reg: DataFrame) -> tuple[DataFrame, list[Broadcast]]:
+        """The batch scored by the versions of ``reg``, with the shared model parameters
+        to destroy after use."""
+        self.write(scoring.served_versions(reg, self.current_models(batch_id)), "state/served", batch_id)
+        served = self.spark.read.parquet(f"{self.path('state/served')}/batch_id={batch_id}")
         shares = scoring.share_models(served)
-        scored = scoring.score_attached(attached, served, self.method, shares)
+        return scoring.score_attached(scoring.attach_models(batch, served), served, self.method, shares), shares
+
+    def score_batch(self, batch: DataFrame, batch_id: int, reg: DataFrame) -> DataFrame:
+        """The batch scored by the versions of ``reg``, written once and read back."""
+        scored, shares = self.scored_batch(batch, batch_id, reg)
         self.write(scored.select(*STORED_COLUMNS), "scored", batch_id)
         for share in shares:
             share.destroy()
-        return spark.read.parquet(f"{self.path('scored')}/batch_id={batch_id}")
+        return self.spark.read.parquet(f"{self.path('scored')}/batch_id={batch_id}")
+
+    def count_batch(self, counted: DataFrame, batch_id: int) -> DataFrame:
+        """Counted rows and successes per version, event day and whether the event came
+        in time for the daily figures, written once: all that the counters need."""
+        lateness = F.unix_micros("received_at") - F.unix_micros("occurred_at")
+        counts = counted.groupBy(
+            "app", "version", "model_id",
+            event_day(F.col("occurred_at")).alias("event_day"),
+            (lateness <= F.lit(self.lateness_seconds * 1_000_000)).alias("on_time"),
+        ).agg(F.count(F.lit(1)).alias("events"), F.sum("hit").alias("successes"))
+        self.write(counts, "state/counts", batch_id)
+        return self.spark.read.schema(counts.schema).parquet(f"{self.path('state/counts')}/batch_id={batch_id}")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         reg = self.current_registry()
-        stored = self.score_batch(batch, batch_id, reg)
+        if self.outputs & ROW_OUTPUTS:
+            stored = self.score_batch(batch, batch_id, reg)
+            counted = accuracy.counted_rows(scoring.classify(stored))
+            counts = self.count_batch(counted, batch_id)
+        else:
+            scored, shares = self.scored_batch(batch, batch_id, reg)
+            counts = self.count_batch(accuracy.counted_rows(scoring.classify(scored)), batch_id)
+            for share in shares:
+                share.destroy()
 
         if "text" in self.outputs:
             pixel = pixel_text(F.col("r"), F.col("g"), F.col("label"), F.col("model_id"), F.col("occurred_at"))
@@ -226,7 +255,6 @@ class ServingStream:
             line = prediction_text(pixel, F.col("score"), F.col("status") == "ok")
             self.write(stored.select(line.alias("value")), "predicted", batch_id, "text")
 
-        counted = accuracy.counted_rows(scoring.classify(stored))
         previous = read_state(spark, self.path("state/totals"), batch_id, TOTALS_SCHEMA)
         if self.outputs & {"accuracy", "text", "latest_error"}:
             running = accuracy.running_accuracy(
@@ -250,13 +278,7 @@ class ServingStream:
         if "daily" in self.outputs:
             # Rows later than the bound are left out.  A day is final once the
             # latest arrival seen minus the bound has passed the day's end.
-            on_time = counted.where(
-                (F.unix_micros("received_at") - F.unix_micros("occurred_at"))
-                <= F.lit(self.lateness_seconds * 1_000_000)
-            )
-            today = on_time.groupBy("model_id", event_day(F.col("occurred_at")).alias("event_day")).agg(
-                F.count(F.lit(1)).alias("events"), F.sum("hit").alias("successes")
-            )
+            today = counts.where("on_time").select("model_id", "event_day", "events", "successes")
             before = read_state(spark, self.path("state/daily"), batch_id, DAILY_SCHEMA)
             seen = read_state(spark, self.path("state/watermark"), batch_id, WATERMARK_SCHEMA)
             latest = seen.unionByName(batch.select(F.max("received_at").alias("latest_arrival"))).agg(
@@ -279,8 +301,8 @@ class ServingStream:
             self.write(daily, "state/daily", batch_id)
 
         # Counters last: a batch is complete once its totals are stored.
-        batch_totals = counted.groupBy("app", "version", "model_id").agg(
-            F.count(F.lit(1)).alias("events"), F.sum("hit").alias("successes")
+        batch_totals = counts.groupBy("app", "version", "model_id").agg(
+            F.sum("events").alias("events"), F.sum("successes").alias("successes")
         )
         totals = previous.unionByName(batch_totals).groupBy("app", "version", "model_id").agg(
             F.sum("events").cast("long").alias("events"), F.sum("successes").cast("long").alias("successes")

@@ -41,3 +41,12 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture()
+def no_markers(spark):
+    """Spark writes no success markers while the test runs."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    yield
+    conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")

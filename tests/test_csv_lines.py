@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from modelserve.sources.csv_lines import merge_new_rows, split_fields
 from modelserve.sources import csv_lines
@@ -108,3 +109,9 @@ def test_stored_rows_survive_a_second_ingest_without_success_markers(spark, tmp_
 def test_only_one_carriage_return_is_removed(spark):
     lines = spark.createDataFrame([("1,2,3\r\r",)], "line string")
     assert lines.select(split_fields(lines.line)).first()[0] == ["1", "2", "3\r"]
+
+
+def test_commas_before_a_second_carriage_return_stay(spark):
+    """Only commas at the very end of a line are dropped."""
+    row = spark.createDataFrame([("3,4,,\r\r",)], "line string").select(split_fields(F.col("line")).alias("f")).first()
+    assert row.f == ["3", "4", "", "\r"]

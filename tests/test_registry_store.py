@@ -26,6 +26,14 @@ def test_merges_in_batches_first_announcement_wins(spark, tmp_path):
     )
 
 
+def test_merges_are_kept_without_spark_markers(spark, tmp_path, no_markers):
+    root = str(tmp_path / "registry")
+    for version in (1, 2, 3):
+        batch = _lines(spark, [(fx.ts(version), "a", f"/m/a/svm_{version}.pmml")])
+        stored, _ = registry_store.merge_announcements(spark, root, batch, f"b{version}")
+    assert sorted(r.version for r in stored.collect()) == [1, 2, 3]
+
+
 def test_announcement_lines_from_text_files(spark, tmp_path):
     folder = tmp_path / "typed"
     folder.mkdir()

@@ -13,6 +13,7 @@ from modelserve.operators.accuracy import RUNNING_COLUMNS
 from modelserve.plans import jobs
 from modelserve.sources.tables import MODEL_ANNOUNCEMENTS, MODEL_DOCUMENTS, PIXEL_EVENTS, Tables
 from modelserve.streaming.agreement import AgreementStream
+from modelserve.streaming.quantiles import QUANTILES, QuantileStream
 from modelserve.streaming.serving import DAILY_SCHEMA, TOTALS_SCHEMA, ServingStream
 from modelserve.streaming.sources import stream_table
 from tests import brute_force
@@ -214,7 +215,7 @@ def test_a_version_announced_while_the_stream_runs_scores_without_a_restart(spar
     announce(1, fx.MODEL_RBF)
     deliver(1, 3)
     t = Tables(spark, home)
-    server = ServingStream(spark, f"{home}/job", lambda: t.model_documents, outputs=frozenset({"totals"}))
+    server = ServingStream(spark, f"{home}/job", lambda: t.model_documents, outputs=frozenset({"totals", "scored"}))
     control, scoring_query = server.start(
         stream_table(spark, home, "model_announcements"),
         stream_table(spark, home, "pixel_events"),
@@ -231,3 +232,33 @@ def test_a_version_announced_while_the_stream_runs_scores_without_a_restart(spar
         control.stop()
     got = sorted((r.event_id, r.version, r.status) for r in server.read_output("scored").collect())
     assert got == [(1, 1, "ok"), (2, 1, "ok"), (2, 4, "ok")]
+    # Each document was parsed once, in the first batch after it was stored.
+    parsed = [r.path for r in spark.read.parquet(server.path("models")).collect()]
+    assert sorted(parsed) == [f"/m/{app}/svm_1.pmml", f"/m/{app}/svm_4.pmml"]
+
+
+def test_quantiles_and_counters_carry_across_batches_without_spark_markers(spark, data_dir, tmp_path, no_markers):
+    staged = _stage_tables(spark, data_dir, str(tmp_path), parts=3)
+    t = Tables(spark, staged)
+    tables = [stream_table(spark, staged, name, 1) for name in ("model_announcements", "pixel_events")]
+    server = QuantileStream(spark, str(tmp_path / "quantiles"), lambda: t.model_documents)
+    server.run(*tables)
+    server.run(*tables)  # a restart without new input changes nothing
+    scores = {}
+    for r in jobs.score_events(spark, data_dir).where("status = 'ok' AND NOT isnan(score)").collect():
+        scores.setdefault(r.model_id, []).append(r.score)
+    found = server.quantiles().collect()
+    assert {r.model_id: r.n for r in found} == {m: len(own) for m, own in scores.items()}
+    for r in found:
+        own, n = scores[r.model_id], r.n
+        for name, p in QUANTILES.items():
+            x = r[name]
+            assert any(abs(s - x) <= 1e-9 * abs(s) for s in own)
+            low, high = x - 1e-9 * abs(x), x + 1e-9 * abs(x)
+            assert sum(s < low for s in own) <= (p + 0.01) * n and sum(s <= high for s in own) >= (p - 0.01) * n
+
+    counters = ServingStream(spark, str(tmp_path / "totals"), lambda: t.model_documents, outputs=frozenset({"totals"}))
+    counters.run(*tables)
+    totals = counters.latest_state("totals", TOTALS_SCHEMA).select("model_id", "events", "successes")
+    want = jobs.model_accuracy(spark, data_dir).select("model_id", "events", "successes")
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))
