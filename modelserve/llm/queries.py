@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from modelserve.llm import (
     decontamination,
+    language_id,
     language_model,
     license_scan,
     line_dedup,
     mixing,
+    phrases,
     quality_rules,
     repeated_passages,
     simhash,
@@ -130,3 +132,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.matches(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language whose sample spells it most briefly, with its share of probability.
+
+    A quarter of the documents, chosen by a checksum of the id, is held out.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return language_id.identify(docs, ~F.col("held_out")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that occur together most beyond chance."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
