@@ -296,7 +296,7 @@ def collocations(
         F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * absorbed_percent)
     )
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= best)
+    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.join(F.broadcast(totals), "lang").select(
-        "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
+        "lang", F.col("rank").cast("bigint"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
