@@ -29,6 +29,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -46,6 +47,12 @@ INDEX = (
     "doc_id bigint, shard int, file string, offset bigint, length bigint,"
     " n_tokens bigint, before bigint"
 )
+# Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and the
+# others, in order, as the characters from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+SPACE = chr(BYTE_LETTERS[0x20])
+STOPS = ".,"
 CACHED_PIECES = 700_000
 READ_BYTES = 32 * 1024 * 1024
 FRAME = struct.Struct("<QI")
@@ -88,10 +95,12 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.dtype).tobytes()
         self.known: dict[str, bytes] = {}  # ids of a space and the piece
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_with_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _pieces(self, text: str) -> tuple[str, list[str]]:
         """The first piece, and the others without the space that each starts with."""
@@ -108,32 +117,40 @@ class PieceEncoder:
             found += [np.array(encoding.ids, self.dtype).tobytes() for encoding in some]
         return found
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of a space and a word of letters, each of which is a single input of
-        the merges, so that the slower search for token boundaries runs once."""
+    def _single_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces without a space inside, encoded as one text, in which each token
+        that starts with a space starts a piece."""
+        found = []
+        for at in range(0, len(pieces), 5_000):
+            text = " " + " ".join(pieces[at : at + 5_000])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            starts = (np.flatnonzero(self.starts_with_space[ids]) * self.dtype.itemsize).tolist()
+            data = ids.tobytes()
+            found += [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)], strict=True)]
+        return found
+
+    def _letter_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone.  Each is one input of the merges, so the search
+        for token boundaries is left out."""
         if not words:
             return []
-        model = self.tokenizer.model
-        return [
-            np.array([token.id for token in model.tokenize(word)], self.dtype).tobytes()
-            for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + " ".join(words))
-        ]
+        merge, code = self.tokenizer.model.tokenize, self.dtype.char
+        written = " ".join(words).encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [array(code, [token.id for token in merge(SPACE + word)]).tobytes() for word in written.split(SPACE)]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Remember new pieces; stops after a last letter are tokens of their own."""
-        bodies = {}
-        for piece in pieces:
-            body = piece.rstrip(".,")
-            bodies[piece] = body if body[-1:].isalpha() else piece
-        new = set(bodies.values()).difference(self.known)
-        letters = [piece for piece in new if piece.isalpha()]
-        others = [piece for piece in new if not piece.isalpha()]
-        self.known.update(zip(letters, self._word_ids(letters), strict=True))
-        self.known.update(zip(others, self._ids([" " + piece for piece in others]), strict=True))
-        stops = list({piece[len(body) :] for piece, body in bodies.items()})
-        ids = dict(zip(stops, self._ids(stops), strict=True))
-        for piece, body in bodies.items():
-            self.known[piece] = self.known[body] + ids[piece[len(body) :]]
+        """Remember new pieces.  A stop after a last letter is a token of its own, so words
+        are encoded without it."""
+        stopped = [piece for piece in pieces if piece[-1] in STOPS and piece[-2:-1].isalpha()]
+        pieces = pieces.difference(stopped).union([piece[:-1] for piece in stopped]).difference(self.known)
+        letters = [piece for piece in pieces if piece.isalpha()]
+        single = [piece for piece in pieces if " " not in piece and not piece.isalpha()]
+        others = [" " + piece for piece in pieces if " " in piece]
+        self.known.update(zip(letters, self._letter_ids(letters), strict=True))
+        self.known.update(zip(single, self._single_ids(single), strict=True))
+        self.known.update([(piece[1:], ids) for piece, ids in zip(others, self._ids(others), strict=True)])
+        stops = dict(zip(STOPS, self._ids(list(STOPS)), strict=True))
+        self.known.update([(piece, self.known[piece[:-1]] + stops[piece[-1]]) for piece in stopped])
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text with the end id, as little-endian bytes."""
