@@ -141,6 +141,12 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     )
 
 
+def in_mix_order(mix: DataFrame) -> DataFrame:
+    """The documents of a mix block by block, each in the order inside it."""
+    order = ("block", "position")
+    return mix.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*")
+
+
 def _with_cut(counted: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     """Add ``cut``: how far into the last permutation the source's budget reaches.
 

@@ -6,20 +6,19 @@ chosen from labelled documents, per stratum (by default the language):
 
 * a cutoff is *certified* when the exact binomial test rejects the hypothesis
   that it turns away more than ``risk / number of rules`` of good documents;
-* the level of each test is ``error / (strata * rules)``, so all certified
+* the level of each test is ``error / (labelled strata * rules)``, so all certified
   cutoffs hold together with probability ``1 - error``.  Along one share the
   tests go from the laxest cutoff to the strictest and stop at the first that
   fails, which needs no further correction;
 * among certified cutoffs the one that separates labelled bad from good
   documents best is used.  Where none helps, the rule stays off.
 
-A stratum with too few labelled documents certifies nothing and so rejects
-nothing.  Strata with under ``MIN_STRATUM_SHARE`` of the labelled documents are
-pooled, which bounds the table of cutoffs that is broadcast.
+Each stratum is judged by its own labels alone.  One with too few labelled documents
+certifies nothing, so it rejects nothing beyond the base rule.
 
 Defined cases: a null or empty text has no words and fails the base rule.  A
 document with contradicting labels, or a null one, is not used for cutoffs.  A
-null stratum belongs to the pool.  Repeated rows are judged one by one.
+null stratum is a stratum of its own.  Repeated rows are judged one by one.
 """
 
 from __future__ import annotations
@@ -33,10 +32,10 @@ from pyspark.sql.window import Window
 
 from modelserve.llm.storage import stored
 from modelserve.llm.text import WHITE_SPACE, bind, words
+from modelserve.operators.joins import join_small
 
 SHARES = ("symbol_share", "repeat_share", "line_share", "capital_share")
 CUTOFF_STEPS = 200
-MIN_STRATUM_SHARE = 0.001
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 
@@ -160,15 +159,15 @@ def _log_binomial_tail(successes: Column, trials: Column, risk: float) -> Column
     )
 
 
-def _group(stratum: Column, own: list[str]) -> Column:
-    """The stratum itself where it has cutoffs of its own, else null: the pool."""
-    return F.when(stratum.isin(own), stratum) if own else F.lit(None).cast("string")
+def _step(share: Column) -> Column:
+    """The step of the scale of cutoffs that a share reaches."""
+    return F.floor(share * CUTOFF_STEPS)
 
 
 def learn_cutoffs(
     measured_docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05
-) -> tuple[list[str], DataFrame]:
-    """The strata with own cutoffs, and a row (grp, cutoffs) for each and the pool."""
+) -> DataFrame:
+    """A row (grp, cutoffs) per stratum with cutoffs: the step at which each rule rejects."""
     verdicts = (
         labels.groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("top"))
@@ -182,27 +181,20 @@ def learn_cutoffs(
     )
     histogram = stored(
         labelled.select("stratum", "quality", F.posexplode("shares").alias("rule", "share"))
-        .groupBy("stratum", "rule", F.floor(F.col("share") * CUTOFF_STEPS).alias("step"))
+        .groupBy("stratum", "rule", _step(F.col("share")).alias("step"))
         .agg(
             F.count_if(F.col("quality") == 1).alias("good"),
             F.count_if(F.col("quality") == 0).alias("bad"),
         ),
         "quality-histogram",
     )
-    sizes = histogram.where("rule = 0").groupBy("stratum").agg(F.sum(F.expr("good + bad")).alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    own = [
-        row.stratum
-        for row in sizes.where(
-            F.col("stratum").isNotNull() & (F.col("n") >= MIN_STRATUM_SHARE * total)
-        ).collect()
-    ]
+    strata = histogram.select("stratum").distinct().count()
     along = Window.partitionBy("grp", "rule")
     strictest_last = along.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
-    level = math.log(error / ((len(own) + 1) * len(SHARES)))
+    level = math.log(error / (max(strata, 1) * len(SHARES)))
     rule_risk = risk / len(SHARES)
     rejected = (
-        histogram.groupBy(_group(F.col("stratum"), own).alias("grp"), "rule", "step")
+        histogram.groupBy(F.col("stratum").alias("grp"), "rule", "step")
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .select(
             "grp",
@@ -229,23 +221,21 @@ def learn_cutoffs(
     )
     cutoffs = best.groupBy("grp").agg(
         F.map_from_entries(
-            F.collect_list(F.struct("rule", (F.col("step") / CUTOFF_STEPS).alias("cutoff")))
+            F.collect_list(F.struct("rule", F.col("step").alias("cutoff")))
         ).alias("cutoffs")
     )
-    return own, stored(cutoffs, "quality-cutoffs")
+    return stored(cutoffs, "quality-cutoffs")
 
 
-def _judged(rows: DataFrame, learned: tuple[list[str], DataFrame]) -> DataFrame:
-    """Add ``kept``; the table of cutoffs has at most 1 / MIN_STRATUM_SHARE + 1 rows."""
-    own, cutoffs = learned
-    rows = rows.withColumn("of_grp", _group(F.col("stratum"), own))
-    joined = rows.join(F.broadcast(cutoffs), F.col("of_grp").eqNullSafe(F.col("grp")), "left")
+def _judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add ``kept`` to rows with ``stratum``, ``base_failed`` and ``shares``."""
+    joined = join_small(rows, cutoffs, F.col("stratum").eqNullSafe(F.col("grp")), "left")
     broken = F.exists(
         F.map_entries("cutoffs"),
-        lambda rule: F.get(F.col("shares"), rule["key"]) >= rule["value"],
+        lambda rule: _step(F.get(F.col("shares"), rule["key"])) >= rule["value"],
     )
     kept = ~F.col("base_failed") & ~F.coalesce(broken, F.lit(False))
-    return joined.withColumn("kept", kept).drop("of_grp", "grp", "cutoffs")
+    return joined.withColumn("kept", kept).drop("grp", "cutoffs")
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02,
@@ -257,13 +247,13 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02,
               error: float = 0.05) -> DataFrame:
-    """The documents that pass, with all their columns and without moving any text."""
-    rows = stored(measured(docs, stratum), "quality-measures")
-    learned = learn_cutoffs(rows, labels, risk, error)
+    """The documents that pass, with all their columns.
+
+    They are stored with their measures, so that each text is measured once.
+    """
     whole = docs.select(
-        F.struct("*").alias("document"),
-        F.col(stratum).alias("stratum"),
-        measures(F.col("text")).alias("m"),
+        F.struct("*").alias("document"), "doc_id", F.col(stratum).alias("stratum"), measures(F.col("text")).alias("m")
     )
-    judged = _judged(whole.select("document", "stratum", *_columns(F.col("m"))), learned)
+    rows = stored(whole.select("document", "doc_id", "stratum", *_columns(F.col("m"))), "measured-documents")
+    judged = _judged(rows, learn_cutoffs(rows, labels, risk, error))
     return judged.where("kept").select("document.*")

@@ -115,9 +115,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(read_table(spark, data_dir, "documents"), default_tokenizer())
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Write the documents as token records, and check what the files hold."""
-    ids = token_records.read_token_records(token_records.write_token_records(docs, tokenizer_file))
+def token_digests(docs: DataFrame, tokenizer_file: str, by_id: bool = True) -> DataFrame:
+    """Write the documents as token records, by id or in their order, and check what the files hold."""
+    ids = token_records.read_token_records(token_records.write_token_records(docs, tokenizer_file, by_id=by_id))
     return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -15,7 +15,7 @@ The index is a separate table with one row per document: ``doc_id``, ``shard``,
 ``file``, ``offset``, ``length``, ``n_tokens`` and ``before``, the ids ahead of
 the document in its shard.  A shuffled read takes rows of the index in any order.
 
-Shards follow ascending ``doc_id``.  Each attempt of a task writes a file of its
+Shards follow ascending ``doc_id``, or the order of the given rows.  Each attempt of a task writes a file of its
 own, and the index names only files of attempts that succeeded.  Files that a lost
 executor left behind are never read.
 
@@ -177,8 +177,14 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     return _encoders[key]
 
 
-def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
-    """Encode every document, write the shards, and return the stored index."""
+def write_token_records(
+    docs: DataFrame, tokenizer_file: str, folder: str | None = None, by_id: bool = True
+) -> DataFrame:
+    """Encode every document, write the shards, and return the stored index.
+
+    Without ``by_id`` the shards keep the order in which the rows of ``docs`` come, such as
+    that of a mix.
+    """
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "token-records")
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -206,11 +212,9 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str | None
                         before += n
                     yield _index_batch(rows)
 
-    ordered = (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-    )
+    ordered = docs.select(F.col("doc_id").cast("bigint"), "text")
+    if by_id:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     return stored(ordered.mapInArrow(write, INDEX), "token-index")
 
 

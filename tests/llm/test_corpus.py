@@ -8,6 +8,7 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,26 @@ def test_cutoffs_hold_their_risk(spark):
     assert few.where("kept = base_failed").count() == 0
 
 
+def test_a_stratum_without_labels_loses_nothing_to_the_learned_rules(spark):
+    bad = "a# " * 10 + " ".join(f"v{i}#" for i in range(60))
+    good = " ".join(f"w{i}" for i in range(70))
+    rows = [(i, bad if i % 4 == 0 else good, "en") for i in range(4000)]
+    rows += [(5000 + i, bad, lang) for i, lang in enumerate(["fr", None] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = docs.where("doc_id < 4000").select("doc_id", F.when(F.col("doc_id") % 4 == 0, 0).otherwise(1).alias("quality"))
+    kept = {row.doc_id for row in quality_rules.judge(docs, labels).where("kept").collect()}
+    assert kept == {i for i in range(4000) if i % 4} | set(range(5000, 5020))
+
+
+def test_a_share_is_judged_by_the_step_it_was_counted_in(spark):
+    """0.29 * 200 is just below 58, so a cutoff at step 58 spares it."""
+    rows = spark.createDataFrame([("en", False, [0.29, 0.0]), ("en", False, [0.295, 0.0])],
+                                 "stratum string, base_failed boolean, shares array<double>")
+    cutoffs = spark.createDataFrame([("en", {0: 58})], "grp string, cutoffs map<int,bigint>")
+    kept = {row.shares[0]: row.kept for row in quality_rules._judged(rows, cutoffs).collect()}
+    assert kept == {0.29: True, 0.295: False}
+
+
 def test_binomial_tail_is_exact(spark):
     row = spark.range(1).select(quality_rules._log_binomial_tail(F.lit(4), F.lit(300), 0.05)).first()
     exact = sum(math.comb(300, i) * 0.05**i * 0.95 ** (300 - i) for i in range(5))
@@ -191,6 +212,23 @@ def test_token_files_round_trip(docs, texts):
         start += len(ids)
 
 
+def test_ids_are_those_of_the_tokenizer_with_odd_spaces_and_special_tokens():
+    with open(queries.default_tokenizer(), encoding="utf-8") as file:
+        encoder = token_records.PieceEncoder(file.read())
+    parts = ["a", "The", "word", " ", " ", "  ", "\n", "\t", ".", ",", "'s", "1", "é", "ß", "<|endoftext|>", "\x85", "\u00a0", "\u0120"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)] + ["long words " * 50_000]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        expected = [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert np.frombuffer(ids, encoder.dtype).tolist() == expected
+
+
+def test_token_files_may_keep_the_order_of_a_mix(docs):
+    mix = mixing.in_mix_order(mixing.mixed(docs)).coalesce(1).persist()
+    index = token_records.write_token_records(mix, queries.default_tokenizer(), by_id=False)
+    assert [r.doc_id for r in index.orderBy("shard", "offset").collect()] == [r.doc_id for r in mix.collect()]
+
+
 def test_damaged_records_are_refused():
     record = bytearray(token_records.framed(b"payload"))
     record[14] ^= 1
