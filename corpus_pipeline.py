@@ -30,13 +30,13 @@ def benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as often as the weights of their sources ask for."""
-    return mixing.mixed(docs).select("document.*")
+    """The documents as often as the weights of their sources ask for, in the order of the mix."""
+    return mixing.in_mix_order(mixing.mixed(docs))
 
 
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token files of the documents, with a row per document on what they hold."""
-    return token_digests(docs, default_tokenizer())
+    """Token files of the documents as mixed, with a row per document on what they hold."""
+    return token_digests(docs, default_tokenizer(), by_id=False)
 
 
 STAGES = [
