@@ -47,7 +47,18 @@ NOTICES = {
     "licensed under cc by 4 0": "cc-by",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
+    "licensed under the gnu lesser general public license": "lgpl",
+    "licensed under the gnu affero general public license": "agpl",
+    "released under the bsd license": "bsd",
+    "released under the mozilla public license": "mpl",
 }
+# Words that tell licenses apart; a misspelt notice must have just those of its model.
+NAMING_WORDS = frozenset(
+    ["mit", "bsd", "isc", "apache", "gnu", "lesser", "affero", "mozilla", "nc", "nd", "sa"]
+)
 CHARACTERS_PER_EDIT = 12
 
 FOUND = (
@@ -89,12 +100,18 @@ class NoticeFinder:
                 start = max(searched[number], end + 1 - length - offset - edits)
                 stop = end + 1 - length - offset + len(notice) + edits
                 match = pattern.search(text, start, max(start, stop))
-                if match:
+                if match and _naming_words(text, *match.span()) == NAMING_WORDS.intersection(notice.split()):
                     searched[number] = match.end()
                     errors = sum(match.fuzzy_counts)
                     yield label, match.start(), match.end(), errors, 1 - errors / len(notice)
 
 
+def _naming_words(text: str, start: int, end: int) -> frozenset[str]:
+    """The naming words among the words that a stretch of ``text`` touches."""
+    first, last = text.rfind(" ", 0, start + 1), text.find(" ", end - 1)
+    return NAMING_WORDS.intersection(text[first + 1 : last].split())
+
+
 def _exact_places(text: str, names: dict[str, str]) -> tuple[list[int], set[str]]:
     """The word numbers where a name starts, and the labels of the names found."""
     places, labels = [], set()

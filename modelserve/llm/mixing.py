@@ -31,6 +31,7 @@ from modelserve.llm.storage import stored
 from modelserve.llm.text import words
 
 BISECTIONS = 50
+LARGEST_EXPONENT = 1024.0
 SHARE_STEPS = 256
 CUT_STEPS = 4096
 
@@ -54,7 +55,10 @@ def _bisect(is_low: callable, low: float = 0.0, high: float = 1.0) -> float:
 
 
 def exponent(shares: list[tuple[float, int]], mix: Mix) -> float:
-    """The exponent for groups of (token share, number of sources with that share)."""
+    """The exponent for groups of (token share, number of sources with that share).
+
+    A target entropy that no exponent reaches gives the nearest one.
+    """
     if not shares:
         return 1.0
     if mix.target_entropy is None:
@@ -62,11 +66,18 @@ def exponent(shares: list[tuple[float, int]], mix: Mix) -> float:
         # A source is repeated weight / share = share ** (t - 1) times, up to a factor.
         return _bisect(lambda t: (least / most) ** (t - 1) > mix.max_repeats)
 
-    def entropy(t: float) -> float:
-        total = sum(n * p**t for p, n in shares)
-        return -sum(n * p**t / total * math.log2(p**t / total) for p, n in shares)
+    largest = max(shares)[0]
 
-    return _bisect(lambda t: entropy(t) > mix.target_entropy)
+    def entropy(t: float) -> float:
+        raised = [((p / largest) ** t, n) for p, n in shares]
+        total = sum(n * p for p, n in raised)
+        return -sum(n * p / total * math.log2(p / total) for p, n in raised if p > 0)
+
+    # Below the entropy of the sources as they are, the exponent exceeds 1.
+    high = 1.0
+    while entropy(high) > mix.target_entropy and high < LARGEST_EXPONENT:
+        high *= 2
+    return _bisect(lambda t: entropy(t) > mix.target_entropy, high=high)
 
 
 def _place(seed: int, epoch: Column | int) -> Column:

@@ -30,13 +30,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelserve.llm.groups import whole_groups
-from modelserve.llm.storage import new_folder, stored
+from modelserve.llm.storage import new_folder, open_store, stored
 
 ANCHOR_BYTES = 64
 SEGMENT = 1 << 20
@@ -127,7 +126,7 @@ def _copy_and_split(docs: DataFrame, length: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, row = TaskContext.get().partitionId(), 0
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.arrow"
-        store, local = fs.FileSystem.from_uri(path)
+        store, local = open_store(path)
         store.create_dir(local.rpartition("/")[0], recursive=True)
         yield _run_batch(shard, [path], [-1], *[[None]] * 5)
         options = pa.ipc.IpcWriteOptions(compression="zstd")
@@ -185,7 +184,7 @@ def _beside_texts(
         def shard_tables(table: pa.Table) -> Iterator[tuple[Iterator[pa.RecordBatch], pa.Table]]:
             starts = [*np.flatnonzero(table["row"].to_numpy() < 0), table.num_rows]
             for first, last in zip(starts[:-1], starts[1:], strict=True):
-                store, local = fs.FileSystem.from_uri(table["file"][int(first)].as_py())
+                store, local = open_store(table["file"][int(first)].as_py())
                 with store.open_input_stream(local) as source, pa.ipc.open_stream(source) as texts:
                     yield texts, table.slice(int(first) + 1, int(last - first) - 1)
 

@@ -34,13 +34,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from modelserve.llm.storage import new_folder, stored
+from modelserve.llm.storage import new_folder, open_store, stored
 
 END_ID = 0
 INDEX = (
@@ -194,7 +193,7 @@ def write_token_records(
         encoder = _encoder(tokenizer_json.value)
         shard = TaskContext.get().partitionId()
         path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.rec"
-        store, local = fs.FileSystem.from_uri(path)
+        store, local = open_store(path)
         store.create_dir(local.rpartition("/")[0], recursive=True)
         offset = before = 0
         with store.open_output_stream(local) as out:
@@ -260,7 +259,7 @@ def read_token_records(index: DataFrame) -> DataFrame:
                 batch[name].to_pylist() for name in ("file", "offset", "length")
             )
             for first, last in _spans(files, offsets, lengths):
-                store, local = fs.FileSystem.from_uri(files[first])
+                store, local = open_store(files[first])
                 with store.open_input_file(local) as file:
                     block = file.read_at(
                         offsets[last - 1] + lengths[last - 1] - offsets[first], offsets[first]

@@ -28,11 +28,10 @@ from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelserve.llm.storage import new_folder, stored
+from modelserve.llm.storage import new_folder, open_store, stored
 
 LEAST_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -103,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, captures = f"{folder}/captures-{uuid.uuid4().hex}.warc.gz", 0
-        store, local = fs.FileSystem.from_uri(path)
+        store, local = open_store(path)
         store.create_dir(local.rpartition("/")[0], recursive=True)
         with store.open_output_stream(local, compression=None) as out:
             for batch in batches:
@@ -164,7 +163,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (name for batch in batches for name in batch["file"].to_pylist()):
-            store, local = fs.FileSystem.from_uri(path)
+            store, local = open_store(path)
             rows, size = [], 0
             with store.open_input_stream(local, compression=None) as raw, gzip.open(raw) as stream:
                 for row in parse_records(stream):

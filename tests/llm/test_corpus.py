@@ -22,6 +22,7 @@ from modelserve.llm import (
     queries,
     repeated_passages,
     simhash,
+    storage,
     token_records,
     web_archive,
 )
@@ -175,6 +176,35 @@ def test_mix_keeps_all_documents_and_meets_its_weights(docs, texts):
     assert math.isclose(-sum(n * p**t / total * math.log2(p**t / total) for p, n in shares), 1.9, abs_tol=1e-6)
 
 
+def test_an_entropy_below_that_of_the_sources_is_met():
+    shares = [(0.4, 1), (0.3, 1), (0.2, 1), (0.1, 1)]
+    t = mixing.exponent(shares, mixing.Mix(target_entropy=1.0))
+    total = sum(p**t for p, _ in shares)
+    assert t > 1 and math.isclose(-sum(p**t / total * math.log2(p**t / total) for p, _ in shares), 1.0, abs_tol=1e-6)
+    assert mixing.exponent(shares, mixing.Mix(target_entropy=9.0)) < 1e-6
+
+
+def test_misspelt_notices_keep_the_words_that_name_their_license(spark):
+    texts = {
+        "Released under the MPL license": [],
+        "Lisensed under CC BY-ND 4.0": ["cc-by-nd"],
+        "licensed under CC BY 4.0": ["cc-by"],
+        "Licenced under the GNU Lesser General Public License": ["lgpl"],
+        "it was released under the mit lcense " + "word " * 50_000: ["mit"],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = _by_id(license_scan.license_notices(rows))
+    assert [[n.label for n in found[i][0].notices] for i in range(len(texts))] == list(texts.values())
+
+
+def test_paths_are_written_as_arrow_reads_them(spark):
+    assert storage.arrow_uri("file:/tmp/a") == "file:///tmp/a"
+    assert storage.arrow_uri("s3a://bucket/a:b") == "s3://bucket/a:b"
+    assert storage.arrow_uri("hdfs://node:8020/a") == "hdfs://node:8020/a"
+    assert storage.arrow_uri("/tmp/a") == "/tmp/a"
+    assert storage.new_folder(spark, "x").startswith("file:/")
+
+
 def test_license_notices(spark):
     rows = [(1, "x Released under the MIT Lisense. y"), (2, "The MIT  license, the mit-license"), (3, None), (4, "mit")]
     found = _by_id(license_scan.license_notices(spark.createDataFrame(rows, "doc_id bigint, text string")))
