@@ -172,7 +172,7 @@ def assemble_features(attached: DataFrame) -> DataFrame:
     """The model's input vector per attached row with status ok or bad_input."""
     rows = attached.where(F.col("status").isin("ok", "bad_input"))
     return rows.select(
-        "event_id", "model_id", F.transform("input_fields", feature_value).alias("features")
+        "event_id", "model_id", F.transform("input_fields", lambda f: feature_value(f)).alias("features")
     )
 
 
@@ -180,7 +180,7 @@ def assemble_features(attached: DataFrame) -> DataFrame:
 
 
 def _expression_score() -> Column:
-    features = F.transform("input_fields", feature_value)
+    features = F.transform("input_fields", lambda f: feature_value(f))
     general = kernel_score(
         features,
         F.col("kernel"),
