@@ -17,6 +17,7 @@ from modelserve.operators import (
     calibration,
     changes,
     drift,
+    ensembles,
     ordering,
     records,
     registry,
@@ -417,6 +418,12 @@ def serve_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.serve_best_version(s.events, s.served, s.classified)
 
 
+def combine_versions(spark: SparkSession, data_dir: str, held_out_days: int = 7) -> DataFrame:
+    """Each app's versions weighed into one prediction, beside the best single version on later days."""
+    s = Serving(spark, data_dir)
+    return ensembles.combine_versions(ensembles.count_votes(s.events, s.served), held_out_days)
+
+
 def feature_binding_audit(
     spark: SparkSession, data_dir: str, mappings: dict[str, dict[str, str]] = bindings.LIKELY_BINDINGS
 ) -> DataFrame:
