@@ -18,6 +18,7 @@ from modelserve.operators import (
     changes,
     drift,
     ensembles,
+    explanations,
     ordering,
     records,
     registry,
@@ -463,3 +464,14 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = spark.read.parquet(f"{folder}/calibration")
     calibration.with_probability(scoring.drop_unscored(scored), blocks).write.parquet(f"{folder}/probabilities")
     return blocks
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score split into the parts its model's inputs contributed."""
+    s = Serving(spark, data_dir)
+    return explanations.explain_scores(s.attached, s.served)
+
+
+def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version, the range of colours with the most errors beyond its usual share."""
+    return explanations.error_hotspots(Serving(spark, data_dir).counted)
