@@ -36,8 +36,9 @@ def daily_records(classified: DataFrame) -> DataFrame:
     return records.withColumn("accuracy", ratio)
 
 
-def serve_best_version(events: DataFrame, served: DataFrame, classified: DataFrame) -> DataFrame:
-    """Each event row that some version classified, with the best version's prediction.
+def best_predictions(events: DataFrame, served: DataFrame, classified: DataFrame) -> DataFrame:
+    """Each event row that some version classified, its colours included, with the best
+    version's prediction.
 
     The highest accuracy on earlier days wins; ties go to more counted rows, then to the
     higher version.  Versions without a record come last, the higher version first.
@@ -64,6 +65,11 @@ def serve_best_version(events: DataFrame, served: DataFrame, classified: DataFra
         "best.version", "best.model_id", "best.output_scale", "best.output_offset",
         F.lit("ok").alias("status"),
     )
-    return classify(score_attached(chosen, served)).select(
+    return classify(score_attached(chosen, served))
+
+
+def serve_best_version(events: DataFrame, served: DataFrame, classified: DataFrame) -> DataFrame:
+    """The rows of :func:`best_predictions` without colours and scores."""
+    return best_predictions(events, served, classified).select(
         "event_id", "app", "received_at", "label", "version", "model_id", "prediction"
     )

@@ -13,6 +13,7 @@ from modelserve.config import run_folder
 from modelserve.functions.paths import version_from_model_id as _version_from_model_id
 from modelserve.operators import (
     accuracy,
+    backtest,
     bindings,
     calibration,
     changes,
@@ -448,6 +449,12 @@ def retrain_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models
 
 
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and week, a model trained on all earlier weeks beside the best announced versions."""
+    s = Serving(spark, data_dir)
+    return backtest.backtest_retraining(s.events, selection.best_predictions(s.events, s.served, s.classified))
+
+
 def accuracy_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version, the stretch of events with the most errors beyond its usual share."""
     return changes.accuracy_change_points(Serving(spark, data_dir).counted_table)
