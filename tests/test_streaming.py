@@ -262,3 +262,11 @@ def test_quantiles_and_counters_carry_across_batches_without_spark_markers(spark
     totals = counters.latest_state("totals", TOTALS_SCHEMA).select("model_id", "events", "successes")
     want = jobs.model_accuracy(spark, data_dir).select("model_id", "events", "successes")
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_writes_text_with_the_given_codec(spark, tmp_path):
+    server = ServingStream(spark, str(tmp_path), lambda: None, compression="gzip")
+    server.write(spark.createDataFrame([("a line",)], "value string"), "main-stream", 0, "text")
+    names = os.listdir(tmp_path / "main-stream" / "batch_id=0")
+    assert [n for n in names if n.startswith("part-") and not n.endswith(".gz")] == []
+    assert [r.value for r in server.read_text("main-stream").collect()] == ["a line"]
