@@ -21,3 +21,16 @@ def test_tasks_of_the_quality_report_grow_with_the_events(spark, monkeypatch):
     row = report.first()
     assert (row.total_rows, row.distinct_events, row.repeated_rows) == (101, 100, 1)
     assert (row.null_feature_rows, row.out_of_range_rows) == (1, 1)
+
+
+def test_agreement_of_counted_colours(spark):
+    served = spark.createDataFrame([("a", "ok", fx.ts(1))], "app string, model_status string, active_from timestamp")
+    counts = count_colours(_events(spark, [(1, 2), (1, 2), (1, 2), (5, None)]), served)
+    assert sorted(r.n for r in counts.collect()) == [1, 3]
+
+    answers = F.explode(F.expr(
+        "array(named_struct('version', 1, 'prediction', 1D), named_struct('version', 2, 'prediction', if(r = 1, 1D, -1D)))"
+    ))
+    classified = counts.select("*", answers.alias("answer")).select("*", "answer.*")
+    row = reports.version_agreement(classified, ("received_at", "r", "g", "b"), "n").first()
+    assert (row.version_a, row.version_b, row.events, row.agree) == (1, 2, 4, 3)
