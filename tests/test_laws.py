@@ -83,3 +83,20 @@ def test_unannounced_models_complement_announced_ones(spark, folder):
     docs = {r.path for r in spark.read.parquet(f"{folder}/model_documents.parquet").select("path").collect()}
     assert orphans == docs - named
     assert orphans
+
+
+@pytest.mark.parametrize("broadcast_rows", [None, 0])
+def test_events_scored_in_order_count_like_a_plain_window(spark, odd_dir, tmp_path, broadcast_rows):
+    if broadcast_rows is not None:
+        spark.conf.set("modelserve.broadcast.maxRows", broadcast_rows)
+    try:
+        s = Serving(spark, odd_dir)
+        rows = accuracy.score_in_order(s.events, s.served, ["event_id", "received_at", "label", "model_id"], str(tmp_path))
+        got = accuracy.running_counts(rows).select("model_id", "event_id", "received_at", "successes", "events").collect()
+    finally:
+        spark.conf.unset("modelserve.broadcast.maxRows")
+    w = Window.partitionBy("model_id").orderBy("received_at", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    plain = s.counted.select("model_id", "event_id", "received_at", F.sum("hit").over(w), F.count(F.lit(1)).over(w))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, plain.collect()))
+    assert rows.count() == s.attached.count()
+    assert rows.select("_part").distinct().count() > 1
