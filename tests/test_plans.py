@@ -34,6 +34,15 @@ def test_running_accuracy_reads_stored_rows(spark, data_dir):
     assert shuffles and all("event_id" not in line for line in shuffles)
 
 
+def test_only_events_of_the_latest_version_are_scored_for_it(spark, data_dir):
+    s = Serving(spark, data_dir)
+    latest = jobs.keep_latest_version(spark, data_dir)
+    stored = spark.read.parquet(*[f for f in latest.inputFiles() if "/rows/" in f])
+    assert stored.count() == latest.count() > 0
+    want = accuracy.keep_latest_version(s.running(["app", "version"]), s.timeline).select(*latest.columns)
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_version_agreement_gathers_an_event_before_the_shuffle(spark, data_dir):
     lines = _plan(jobs.version_agreement(spark, data_dir)).splitlines()
     moved = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "event_id" in line]
