@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from modelserve.operators.accuracy import RUNNING_COLUMNS
 from modelserve.plans import jobs
 from modelserve.sources.tables import MODEL_ANNOUNCEMENTS, MODEL_DOCUMENTS, PIXEL_EVENTS, Tables
+from modelserve.streaming import jobs as stream_jobs
 from modelserve.streaming.agreement import AgreementStream
 from modelserve.streaming.quantiles import QUANTILES, QuantileStream
 from modelserve.streaming.serving import DAILY_SCHEMA, TOTALS_SCHEMA, ServingStream
@@ -99,6 +100,13 @@ def test_stream_equals_batch_across_restart(spark, data_dir, tmp_path):
     assert lines == batch_rows.count()
 
 
+def test_running_accuracy_is_streamed_without_storing_every_score(spark, data_dir, tmp_path):
+    server = stream_jobs.serving_stream(spark, data_dir, str(tmp_path), frozenset({"accuracy"}))
+    assert not os.path.exists(server.path("scored"))
+    got = server.read_output("accuracy").select(*RUNNING_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, jobs.running_accuracy(spark, data_dir).collect()))
+
+
 def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
     staged = _stage_tables(spark, data_dir, str(tmp_path), parts=4)
     t = Tables(spark, staged)
