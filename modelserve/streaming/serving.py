@@ -288,9 +288,10 @@ class ServingStream:
 
         previous = read_state(spark, self.path("state/totals"), batch_id, TOTALS_SCHEMA)
         if self.outputs & ORDERED_OUTPUTS:
-            running = accuracy.running_counts(stored, offsets=previous, extra_columns=["app", "version"])
-            self.write(running, "accuracy", batch_id)
-            rows = spark.read.parquet(f"{self.path('accuracy')}/batch_id={batch_id}")
+            rows = accuracy.running_counts(stored, offsets=previous, extra_columns=["app", "version"])
+            if self.outputs & {"accuracy", "text"}:
+                self.write(rows, "accuracy", batch_id)
+                rows = spark.read.parquet(f"{self.path('accuracy')}/batch_id={batch_id}")
             if "text" in self.outputs:
                 line = accuracy_text(F.col("model_id"), F.col("accuracy"))
                 self.write(rows.select(line.alias("value")), "accuracy-stream", batch_id, "text")

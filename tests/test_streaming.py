@@ -107,6 +107,14 @@ def test_running_accuracy_is_streamed_without_storing_every_score(spark, data_di
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, jobs.running_accuracy(spark, data_dir).collect()))
 
 
+def test_the_latest_error_is_streamed_without_storing_all_accuracy_rows(spark, data_dir, tmp_path):
+    server = stream_jobs.serving_stream(spark, data_dir, str(tmp_path), frozenset({"latest_error"}))
+    assert not os.path.exists(server.path("accuracy"))
+    want = jobs.latest_version_error_report(spark, data_dir)
+    got = server.read_output("latest_error").select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_daily_stream_drops_late_rows(spark, data_dir, tmp_path):
     staged = _stage_tables(spark, data_dir, str(tmp_path), parts=4)
     t = Tables(spark, staged)
