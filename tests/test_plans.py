@@ -43,6 +43,21 @@ def test_only_events_of_the_latest_version_are_scored_for_it(spark, data_dir):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_rendering_moves_events_and_never_scored_rows(spark, data_dir, monkeypatch):
+    moved = []
+    in_ranges = accuracy._in_ranges
+    monkeypatch.setattr(accuracy, "_in_ranges", lambda rows, *keys: moved.append(rows.columns) or in_ranges(rows, *keys))
+    jobs.render_records(spark, data_dir)
+    assert moved == [accuracy.EVENT_COLUMNS]
+
+
+def test_ranges_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(accuracy, "ROWS_PER_TASK", 10)
+    ranged = accuracy._in_ranges(spark.range(1000), "id")
+    assert ranged.rdd.getNumPartitions() == 101
+    assert [r.id for r in ranged.collect()] == list(range(1000))
+
+
 def test_version_agreement_gathers_an_event_before_the_shuffle(spark, data_dir):
     lines = _plan(jobs.version_agreement(spark, data_dir)).splitlines()
     moved = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "event_id" in line]
