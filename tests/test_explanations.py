@@ -2,12 +2,15 @@
 
 from collections import defaultdict
 from itertools import permutations
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from modelserve.operators import explanations
+from modelserve.operators import explanations, scoring
 from modelserve.plans import jobs
 from tests import brute_force
 
@@ -50,6 +53,21 @@ def test_contributions_are_averages_over_all_orders(spark, request, folder):
             assert abs(got[1] + sum(got[2:]) - got[0]) <= 1e-6 * largest
 
 
+def test_scores_beside_an_average_are_remembered_by_colour(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(scoring.F, "arrow_udf", lambda kind: lambda fn: made.append(fn) or (lambda *columns: F.lit(0.0)))
+    model = {"fields": ["G", "R"], "kernel": "rbf", "gamma": 0.001, "intercept": 0.5, "weights": None,
+             "coefficients": np.array([1.0, -2.0]), "vectors": np.array([[10.0, 20.0], [90.0, 5.0]])}
+    tables = {}
+    share = SimpleNamespace(value=({"a_1": model}, tables))
+    scoring.score_column([share], F.lit("a_1"), F.lit(True), {"G": F.lit(1), "R": F.lit(1)})
+    green = np.array([3.0, 200.0, 3.0])
+    got = made[0](pa.array(["a_1"] * 3), pa.array([True] * 3), pa.array(green), pa.array([12.5] * 3)).to_numpy()
+    distance = (green[:, None] - [10, 90]) ** 2 + (12.5 - np.array([20, 5])) ** 2
+    assert np.allclose(got, 0.5 + np.exp(-0.001 * distance) @ [1, -2])
+    assert [len(table) for table in tables.values()] == [256]
+
+
 def test_worst_box_equals_trying_every_box():
     rng = np.random.default_rng(2)
     for case in range(20):
