@@ -51,6 +51,7 @@ def best_predictions(events: DataFrame, served: DataFrame, classified: DataFrame
         join_small(daily_records(classified), versions, "model_id")
         .groupBy(F.col("app").alias("_app"), "arrival_day")
         .agg(F.sort_array(F.collect_list(place), asc=False).alias("ranked"))
+        .checkpoint()  # read twice below, and all events are scored for it
     )
 
     def could_answer(v: Column) -> Column:
