@@ -2,7 +2,7 @@
 
 import re
 
-from modelserve.operators import accuracy
+from modelserve.operators import accuracy, ensembles, scoring
 from modelserve.plans import jobs
 from modelserve.plans.serving import Serving
 
@@ -58,6 +58,18 @@ def test_ranges_grow_in_number_with_the_rows(spark, monkeypatch):
     assert [r.id for r in ranged.collect()] == list(range(1000))
 
 
+def test_best_version_scores_all_events_once_for_its_rankings(spark, data_dir):
+    assert _plan(jobs.serve_best_version(spark, data_dir)).count("ArrowEvalPython") == 1
+
+
+def test_counted_colours_are_not_spread_again(spark, data_dir, monkeypatch):
+    s = Serving(spark, data_dir)
+    spread = []
+    monkeypatch.setattr(scoring, "spread", lambda rows: spread.append(rows) or rows)
+    ensembles.count_votes(s.events, s.served)
+    assert not spread
+
+
 def test_version_agreement_gathers_an_event_before_the_shuffle(spark, data_dir):
     lines = _plan(jobs.version_agreement(spark, data_dir)).splitlines()
     moved = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "event_id" in line]
