@@ -4,18 +4,29 @@ The probability never falls as the score rises and fits the labels with the leas
 error (isotonic regression): neighbouring scores whose positive shares break the order
 are pooled into blocks until none do.  Each task pools its range of scores; since pooling
 may happen in any order, pooling the blocks of all ranges gives the model's blocks.
+
+Models score events of equal colours alike.  Labelled events are therefore counted by
+colour before they are scored for the fit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelserve.operators.ensembles import count_colours
 from modelserve.operators.joins import join_small
 from modelserve.operators.scans import in_order, model_runs
+from modelserve.operators.scoring import attach_models, drop_unscored, score_attached
+from modelserve.operators.thresholds import score_counts
+
+# Scores so close may differ by rounding alone, beside 1 or their own size.
+ROUNDING = 1e-9
 
 BLOCK_SCHEMA = "model_id string, score_from double, score_to double, events bigint, positives bigint"
 
@@ -65,6 +76,15 @@ def _pool_model(blocks: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_table(blocks["model_id"][0].as_py(), pooled)])
 
 
+def label_counts(
+    events: DataFrame, served: DataFrame, method: str = "arrow", shares: list[Broadcast] | None = None
+) -> DataFrame:
+    """Events labelled +1 and -1 per model and score, from one scored row per colour."""
+    colours = count_colours(events.where(F.col("label").isin(1, -1)), served, "label")
+    attached = attach_models(colours, served, keep=("n",), in_place=True)
+    return score_counts(drop_unscored(score_attached(attached, served, method, shares)), F.col("n"))
+
+
 def calibrate_scores(score_counts: DataFrame) -> DataFrame:
     """The blocks of each model, numbered by rising probability.
 
@@ -80,8 +100,9 @@ def calibrate_scores(score_counts: DataFrame) -> DataFrame:
     ranges = in_order(fitted, "score_from").mapInArrow(_pool_range, BLOCK_SCHEMA)
     blocks = ranges.groupBy("model_id").applyInArrow(_pool_model, BLOCK_SCHEMA)
     number = F.row_number().over(Window.partitionBy("model_id").orderBy("score_from"))
-    return blocks.select(
-        "model_id", number.alias("block"), "score_from", "score_to", "events", "positives",
+    versions = score_counts.select("app", "version", "model_id").distinct()
+    return blocks.join(versions, "model_id").select(
+        "app", "version", "model_id", number.alias("block"), "score_from", "score_to", "events", "positives",
         (F.col("positives") / F.col("events")).alias("probability"),
     )
 
@@ -91,14 +112,22 @@ def with_probability(scored: DataFrame, calibration: DataFrame) -> DataFrame:
 
     A score between two blocks gets the mean of their probabilities, one beyond the first
     or last block that block's.  Rows without a number as score, and those of a model
-    without blocks, get NULL.
+    without blocks, get NULL.  A score may differ by rounding from the equal one that the
+    blocks were made from, so blocks reach a little into the gaps between them.
     """
     ordered = Window.partitionBy("model_id").orderBy("block")
+
+    def margin(edge: Column, other: Column) -> Column:
+        near = ROUNDING * F.greatest(F.lit(1.0), F.abs(edge))
+        return F.when(F.abs(edge) < math.inf, F.least(F.abs(edge - other) / 3, near)).otherwise(0.0)
+
+    start, end = F.col("score_from"), F.col("score_to")
+    before, after = F.lag("score_to").over(ordered), F.lead("score_from").over(ordered)
     steps = calibration.select(
         F.col("model_id").alias("_model"),
-        F.when(F.col("block") > 1, F.col("score_from")).alias("_from"),
-        F.col("score_to").alias("_to"),
-        F.lead("score_from").over(ordered).alias("_next"),
+        F.when(F.col("block") > 1, start - margin(start, before)).alias("_from"),
+        (end + margin(end, after)).alias("_to"),
+        (after - margin(after, end)).alias("_next"),
         F.col("probability").alias("_p"),
         F.lead("probability").over(ordered).alias("_next_p"),
     )

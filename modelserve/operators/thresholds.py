@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelserve.config import run_folder
@@ -47,12 +47,15 @@ def _merge(a: dict, b: dict) -> dict:
     return {"first": a["first"], "last": b["last"], "total": a["total"] + b["total"], **best}
 
 
-def score_counts(counted: DataFrame) -> DataFrame:
-    """Rows, positive and negative ones per model and score, stored once."""
+def score_counts(counted: DataFrame, n: Column | int = 1) -> DataFrame:
+    """Rows, positive and negative ones per model and score, stored once.
+
+    Each row stands for ``n`` equal ones."""
+    n = F.lit(n).cast("long")
     counts = counted.groupBy("app", "version", "model_id", "score").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == -1).alias("negatives"),
+        F.sum(n).alias("events"),
+        F.sum(F.when(F.col("label") == 1, n).otherwise(0)).alias("positives"),
+        F.sum(F.when(F.col("label") == -1, n).otherwise(0)).alias("negatives"),
     )
     path = f"{run_folder(counted.sparkSession, 'score_counts')}/rows"
     counts.write.parquet(path)

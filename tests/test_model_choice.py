@@ -4,6 +4,7 @@ Python that tries every possibility.  All rows are made up for the tests."""
 import datetime as dt
 import functools
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from modelserve.operators import calibration, changes, registry, scoring, thresholds, training
 from modelserve.plans import jobs
+from modelserve.plans.serving import Serving
 from modelserve.sources.pmml import load_models
 from modelserve.sources.tables import Tables
 
@@ -97,6 +99,32 @@ def test_calibration_equals_the_min_max_fit(counted, rows):
         assert (m != m2 and b2 == 1) or (b2 == b + 1 and p2 > p)
 
 
+def test_rounding_of_a_score_keeps_its_probability(counted):
+    blocks = calibration.calibrate_scores(thresholds.score_counts(counted)).localCheckpoint()
+    for nudge in (1 - 4e-16, 1 + 4e-16):
+        nudged = counted.withColumn("same", F.col("score")).withColumn("score", F.col("score") * nudge)
+        found, want = (
+            sorted(map(str, calibration.with_probability(rows, blocks).select("model_id", score, "probability").collect()))
+            for rows, score in ((nudged, F.col("same").alias("score")), (counted, "score"))
+        )
+        assert found == want
+
+
+def test_calibration_stores_each_scored_event_once(spark, data_dir):
+    blocks = jobs.calibrate_scores(spark, data_dir)
+    assert blocks.columns[:4] == ["app", "version", "model_id", "block"]
+    folder = blocks.inputFiles()[0].removeprefix("file://").rsplit("/calibration/", 1)[0]
+    assert sorted(os.listdir(folder)) == ["calibration", "probabilities"]
+    rows = spark.read.parquet(f"{folder}/probabilities")
+    assert rows.count() == Serving(spark, data_dir).classified.count()
+    fitted = rows.where("label in (1, -1)").groupBy("model_id", "probability").agg(
+        F.count("*").alias("events"), F.count_if(F.col("label") == 1).alias("positives")
+    )
+    assert sorted(map(tuple, fitted.collect())) == sorted(
+        map(tuple, blocks.select("model_id", "probability", "events", "positives").collect())
+    )
+
+
 def test_change_points_equal_trying_every_stretch(spark, counted, rows):
     found = {r.model_id: r for r in changes.accuracy_change_points(counted).collect()}
     for model, own in _by_model(rows).items():
